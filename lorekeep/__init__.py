@@ -7,4 +7,12 @@ and DOT. Every operator is a function from DataFrames to a DataFrame or a Column
 whole plans and Spark distributes the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Python workers (Arrow batch maps) travel by value,
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -68,6 +68,32 @@ class SearchCriteria:
             result = result & test
         return result
 
+    def facets_sql(self, lname: str, components: str, entries: str, tokens: str) -> str:
+        """The same conjunction as Spark SQL text over prepared column names.
+
+        Used when many searches are compiled at once: one parsed expression instead of one
+        Python-built expression tree per search.
+        """
+        tests: list[str] = []
+        if self.name_text:
+            tests.append(f"contains({lname}, lower({sql_string(self.name_text)}))")
+        if self.components:
+            covered = " OR ".join(f"contains(coalesce(x, ''), {sql_string(k)})" for k in self.components)
+            tests.append(f"forall(coalesce({components}, array()), x -> {covered})")
+        if self.classes:
+            bound = f" AND e.level <= {int(self.max_level)}" if self.max_level is not None else ""
+            qualifies = (
+                f"e -> e.tag IN ({', '.join(sql_string(c) for c in self.classes)})"
+                f" AND e.level >= {int(self.min_level)}{bound}"
+            )
+            if self.logic == "OR":
+                tests.append(f"exists({entries}, {qualifies})")
+            else:
+                tests.append(f"size(filter({entries}, {qualifies})) = {len(self.classes)}")
+        if self.keywords:
+            tests.append(f"exists({tokens}, t -> t IN ({', '.join(sql_string(k) for k in self.keywords)}))")
+        return " AND ".join(f"({t})" for t in tests) if tests else "true"
+
     def predicate(self) -> Column:
         """The search as one filter over the catalog's columns."""
         return self.facets(
@@ -78,6 +104,11 @@ class SearchCriteria:
         )
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def search(catalog: DataFrame, criteria: SearchCriteria) -> DataFrame:
     """Catalog rows passing the criteria; repeated rows repeat."""
     return catalog.where(criteria.predicate())
@@ -154,12 +185,12 @@ def batch_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     passes = []
     for start in range(0, len(compiled), SEARCHES_PER_PASS):
         group = compiled[start : start + SEARCHES_PER_PASS]
-        ids = [
-            F.when(c.facets(F.col("_lname"), F.col("components"), F.col("_entries"), F.col("_kw")), F.lit(i))
+        ids = ", ".join(
+            f"CASE WHEN {c.facets_sql('_lname', 'components', '_entries', '_kw')} THEN {i}L END"
             for i, c in group
-        ]
+        )
         passes.append(
-            prepared.select(F.explode(F.array_compact(F.array(*ids))).alias("search_id"), "name", "url")
+            prepared.select(F.explode(F.expr(f"array_compact(array({ids}))")).alias("search_id"), "name", "url")
         )
     result = passes[0]
     for more in passes[1:]:

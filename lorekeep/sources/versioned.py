@@ -1,0 +1,38 @@
+"""A stored table that changes by whole versions, so an interrupted rewrite never shows.
+
+Each write goes to a new version folder; a small pointer file names the current one and is
+replaced only after the version is complete. A stopped job leaves the pointer, and so the
+table, as it was.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lorekeep.sources import storage
+
+POINTER = "_CURRENT"
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    text = storage.read_text_file(spark, f"{table_dir}/{POINTER}")
+    return text.strip() if text else None
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    version = current_version(spark, table_dir)
+    if version is None:
+        raise FileNotFoundError(f"no committed version in {table_dir}")
+    return spark.read.schema(schema).parquet(f"{table_dir}/{version}")
+
+
+def commit(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version and make it current; returns the version name."""
+    spark = df.sparkSession
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(f"{table_dir}/{version}")
+    storage.write_text_file(spark, f"{table_dir}/{POINTER}", version)
+    return version
