@@ -239,3 +239,11 @@ def stream_index_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or fresh_path(spark, "index_stream")
     run_latest_records(spark, stream_source(data_dir, "creature_pages"), f"{out_dir}/latest", f"{out_dir}/checkpoint")
     return index_from_latest(spark, f"{out_dir}/latest")
+
+
+# Reference SQL over tables registered as views under their own names: the final counts.
+STREAM_LINK_IN_DEGREE_SQL = """
+SELECT href, count(*) AS links, count(DISTINCT url) AS pages
+FROM (SELECT DISTINCT url, pos, found_at, href FROM site_links WHERE href IS NOT NULL AND href <> '')
+GROUP BY href
+"""
