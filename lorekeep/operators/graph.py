@@ -39,19 +39,22 @@ def link_edges(links: DataFrame) -> DataFrame:
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges with ``w = multiplicity / out-degree`` and a salt for hot sources."""
+    """Distinct edges with ``w = multiplicity / out-degree``, a salt for hot sources, and the
+    number of salts the target uses when it sends (``dst_salts``)."""
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    per_source = counted.groupBy("src").agg(
-        F.sum("n").alias("out"), F.count(F.lit(1)).alias("targets")
+    per_source = counted.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("targets"))
+    per_source = per_source.withColumn(
+        "salts", F.when(F.col("targets") >= HOT_SOURCE_DEGREE, F.lit(HOT_SOURCE_SALTS)).otherwise(F.lit(1))
     )
-    salts = F.when(F.col("targets") >= HOT_SOURCE_DEGREE, F.lit(HOT_SOURCE_SALTS)).otherwise(F.lit(1))
-    joined = counted.join(per_source.withColumn("salts", salts), "src")
-    return joined.select(
+    joined = counted.join(per_source, "src")
+    target_salts = per_source.select(F.col("src").alias("dst"), F.col("salts").alias("dst_salts"))
+    return joined.join(target_salts, "dst", "left").select(
         "src",
         "dst",
         (F.col("n") / F.col("out")).alias("w"),
         F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
         "salts",
+        F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"),
     )
 
 
@@ -60,11 +63,14 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    """One round: ``node, rank, change`` for every node of ``ranks``.
+def rank_step(weighted: DataFrame, ranks: DataFrame, fixed: DataFrame, damping: float) -> DataFrame:
+    """One round: ``node, rank, salts`` for every node.
 
-    ``ranks`` carries ``node, rank, salts``; its rows are replicated per salt of their node so
-    that the join key ``(src, salt)`` spreads hot sources.
+    ``ranks`` is read once: its rows are replicated per salt of their node so that the join key
+    ``(src, salt)`` spreads hot sources; shares are summed per target with map-side partial sums.
+    Every node with an inbound edge receives a share, so the summed targets plus ``fixed`` (the
+    nodes without inbound edges, whose rank is always ``1 - d``) are the whole new vector. Each
+    round adds one join and one aggregation to the plan and never repeats the previous round.
     """
     sender = ranks.select(
         F.col("node").alias("src"),
@@ -72,17 +78,13 @@ def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFram
         F.col("rank").alias("_r"),
     )
     shares = weighted.join(sender, ["src", "salt"]).select(
-        "dst", (F.col("_r") * F.col("w")).alias("share")
+        "dst", (F.col("_r") * F.col("w")).alias("share"), "dst_salts"
     )
-    received = shares.groupBy("dst").agg(F.sum("share").alias("_in"))
-    joined = ranks.join(received, ranks["node"] == received["dst"], "left")
-    new_rank = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-    return joined.select(
-        ranks["node"],
-        new_rank.alias("rank"),
-        F.abs(new_rank - ranks["rank"]).alias("change"),
-        ranks["salts"],
+    received = shares.groupBy("dst").agg(F.sum("share").alias("_in"), F.max("dst_salts").alias("salts"))
+    inbound = received.select(
+        F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "salts"
     )
+    return inbound.unionByName(fixed)
 
 
 def _saved_rounds(spark, state_dir: str) -> list[int]:
@@ -111,8 +113,9 @@ def pagerank_rounds(
 
     Round ``i`` is written to ``state_dir/iteration=i`` every ``save_every`` rounds, at the last
     round, and every round when ``keep_every_round`` or ``tolerance`` is set. With ``tolerance``
-    the run stops after the first round whose largest rank change is at most ``tolerance``.
-    A rerun on the same ``state_dir`` resumes from the last complete round.
+    each saved round also holds every node's ``change`` and the run stops after the first round
+    whose largest change is at most ``tolerance``. A rerun on the same ``state_dir`` resumes
+    from the last complete round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -121,35 +124,45 @@ def pagerank_rounds(
     all_nodes = graph_nodes(edges)
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node")).distinct()
-    with_salts = all_nodes.join(salts, "node", "left").select(
-        "node", F.coalesce("salts", F.lit(1)).alias("salts")
+    node_table = (
+        all_nodes.join(salts, "node", "left")
+        .select("node", F.coalesce("salts", F.lit(1)).alias("salts"))
+        .checkpoint(eager=True)
     )
+    targets = edges.select(F.col("dst").alias("node")).distinct()
+    fixed = (
+        node_table.join(targets, "node", "left_anti")
+        .select("node", F.lit(1.0 - damping).alias("rank"), "salts")
+        .checkpoint(eager=True)
+    )
+
+    def changes_settled(path: str) -> bool:
+        largest = spark.read.parquet(path).agg(F.max("change")).first()[0]
+        return largest is None or largest <= tolerance
 
     saved = _saved_rounds(spark, state_dir)
     start = saved[-1] if saved else 0
     if start:
-        last = spark.read.parquet(_round_path(state_dir, start))
-        if tolerance is not None and last.agg(F.max("change")).first()[0] is not None and (
-            last.agg(F.max("change")).first()[0] <= tolerance
-        ):
+        if tolerance is not None and changes_settled(_round_path(state_dir, start)):
             return start
-        ranks = last.select("node", "rank").join(with_salts, "node")
+        ranks = spark.read.parquet(_round_path(state_dir, start)).select("node", "rank").join(node_table, "node")
     else:
-        ranks = with_salts.select("node", F.lit(1.0).alias("rank"), "salts")
+        ranks = node_table.select("node", F.lit(1.0).alias("rank"), "salts")
     every_round = keep_every_round or tolerance is not None
     for i in range(start + 1, iterations + 1):
-        step = rank_step(weighted, ranks, damping)
-        if every_round or i % save_every == 0 or i == iterations:
-            path = _round_path(state_dir, i)
-            step.select("node", "rank", "change").write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
-            if tolerance is not None:
-                largest = written.agg(F.max("change")).first()[0]
-                if largest is None or largest <= tolerance:
-                    return i
-            ranks = written.select("node", "rank").join(with_salts, "node")
-        else:
-            ranks = step.select("node", "rank", "salts")
+        step = rank_step(weighted, ranks, fixed, damping)
+        if not (every_round or i % save_every == 0 or i == iterations):
+            ranks = step
+            continue
+        path = _round_path(state_dir, i)
+        out = step.select("node", "rank")
+        if tolerance is not None:
+            previous = ranks.select("node", F.col("rank").alias("_old"))
+            out = out.join(previous, "node").select("node", "rank", F.abs(F.col("rank") - F.col("_old")).alias("change"))
+        out.write.mode("overwrite").parquet(path)
+        if tolerance is not None and changes_settled(path):
+            return i
+        ranks = spark.read.parquet(path).select("node", "rank").join(node_table, "node")
     return iterations
 
 

@@ -100,10 +100,14 @@ def owner_counts(owners: DataFrame) -> DataFrame:
     )
 
 
-def approx_owner_counts(owners: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per spell key: an estimate of distinct creature names (HyperLogLog++, ``rsd`` error)."""
+def approx_owner_counts(owners: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per spell key: an estimate of distinct creature names from a mergeable HyperLogLog sketch.
+
+    Sketches start as exact lists for small groups and grow to ``2**lg_k`` buckets (relative
+    error about ``1.04 / 2**(lg_k / 2)``), so a hot key costs fixed memory.
+    """
     return listed_pairs(owners).groupBy("spell").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("distinct_owners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("distinct_owners")
     )
 
 

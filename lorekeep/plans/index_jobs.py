@@ -83,9 +83,9 @@ def owner_counts_per_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.owner_counts(_creatures(spark, data_dir))
 
 
-def approx_distinct_owners_per_spell(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_owners_per_spell(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Per spell key, an estimate of distinct creature names, for very large creature tables."""
-    return ix.approx_owner_counts(_creatures(spark, data_dir), rsd)
+    return ix.approx_owner_counts(_creatures(spark, data_dir), lg_k)
 
 
 def top_spells_by_owners(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
