@@ -281,6 +281,19 @@ def _soft_error_rule(page: dict) -> list[tuple]:
     return [(is_soft_error(parse_html(page["html"])),)]
 
 
+def page_title(root: Node, strip: bool = True) -> str | None:
+    """All text of the page's first h1 (stripped by default); None without an h1."""
+    title = find(root, "h1")
+    if title is None:
+        return None
+    text = text_of(title)
+    return text.strip() if strip else text
+
+
+def _title_rule(page: dict) -> list[tuple]:
+    return [(page_title(parse_html(page["html"])),)]
+
+
 def _pruned_rule(page: dict) -> list[tuple]:
     root = parse_html(page["html"])
     return [(to_html(prune_after_marker(prune(root))),)]
@@ -324,6 +337,11 @@ def flag_soft_errors(pages: DataFrame, keys: list[str]) -> DataFrame:
     return map_pages(pages, keys, [StructField("soft_error", BooleanType())], _soft_error_rule)
 
 
+def page_titles(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys plus ``title``: the stripped text of each page's first h1."""
+    return map_pages(pages, keys, [StructField("title", StringType())], _title_rule)
+
+
 def pruned_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
     """Keys plus ``html`` cleaned of h3 and sup and of the paragraphs after the section marker."""
     return map_pages(pages, keys, [StructField("html", StringType())], _pruned_rule)

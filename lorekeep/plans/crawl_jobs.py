@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.operators.crawl import follow, good_fetches, harvested_links, latest_good_fetches
+from lorekeep.operators.crawl import follow, good_fetches, harvested_links, latest_good_fetches, target_of
 from lorekeep.operators.extract import (
     BESTIARY_LIST_PREFIX,
     NOT_FOUND_ARTICLE_ID,
     extract_list_links,
     extract_owner_records,
+    CATALOG_LIST_PREFIX,
     flag_soft_errors,
+    page_titles as extract_titles,
     pruned_pages,
 )
 from lorekeep.session import fresh_path
 from lorekeep.sources.json_io import read_json_array, write_json_array
 from lorekeep.sources.schemas import OWNERS, REQUIRED
 from lorekeep.sources.tables import read_table
-from lorekeep.operators.crawl import target_of
 
 PAGE_TABLES = ("spell_pages", "creature_pages", "list_pages")
 
@@ -26,13 +27,43 @@ PAGE_TABLES = ("spell_pages", "creature_pages", "list_pages")
 def latest_page_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest successful fetch of every page url of the three page tables, stored by source."""
     out_dir = out_dir or fresh_path(spark, "latest_fetches")
+    latest = latest_good_fetches(_all_pages(spark, data_dir), keys=("source", "url"))
+    latest.write.mode("error").partitionBy("source").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("source", "url", "fetched_at", "html")
+
+
+def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = None
     for name in PAGE_TABLES:
         part = read_table(spark, data_dir, name).withColumn("source", F.lit(name))
         pages = part if pages is None else pages.unionByName(part)
-    latest = latest_good_fetches(pages, keys=("source", "url"))
-    latest.write.mode("error").partitionBy("source").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("source", "url", "fetched_at", "html")
+    return pages
+
+
+def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title (stripped text of the first h1, NULL without one) of the latest good fetch of every
+    page url of the three page tables."""
+    latest = latest_good_fetches(_all_pages(spark, data_dir), keys=("source", "url"))
+    return extract_titles(latest, ["source", "url", "fetched_at"])
+
+
+def followed_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link harvested from good fetches of the catalog list pages, with its target and the
+    time of the target's latest good fetch (NULL when it has none).
+
+    Only fetch times are aggregated for the lookup, so no page text moves.
+    """
+    links = harvested_links(read_table(spark, data_dir, "list_pages"), CATALOG_LIST_PREFIX)
+    fetched = (
+        read_table(spark, data_dir, "spell_pages")
+        .where(F.col("status") == 200)
+        .groupBy("url")
+        .agg(F.max("fetched_at").alias("target_fetched_at"))
+    )
+    joined = links.join(fetched, links["target"] == fetched["url"], "left")
+    return joined.select(
+        "list_url", links["fetched_at"].alias("list_fetched_at"), "pos", "href", "target", "target_fetched_at"
+    )
 
 
 def build_owners_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from lorekeep.functions.predicates import (
 from lorekeep.functions.tokens import catalog_tokens, distinct_sorted_tokens
 from lorekeep.operators import index as ix
 from lorekeep.operators import search as sr
-from lorekeep.operators.positions import with_global_position
+from lorekeep.operators.positions import ranked_top, with_global_position
 from lorekeep.sources.schemas import CATALOG_COLUMNS
 from lorekeep.sources.tables import read_table
 
@@ -86,6 +86,15 @@ def spell_search_count(
     return sr.count_matches(_spells(spark, data_dir), criteria)
 
 
+def spell_search_preview(
+    spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = DEFAULT_CRITERIA, n: int = 20
+) -> DataFrame:
+    """The first ``n`` hits of a search by name then url (code-point order), with a 1-based rank."""
+    hits = sr.search(_spells(spark, data_dir), criteria)
+    order = [F.col("name").asc_nulls_last(), F.col("url").asc_nulls_last()]
+    return ranked_top(hits, order, n).select("rank", "name", "url")
+
+
 VERBAL_ONLY_SQL_TEXT = """
 SELECT * FROM catalog
 WHERE size(components) = 1 AND components[0] = 'V'
@@ -316,3 +325,9 @@ SELECT s.search_id, coalesce(h.hits, 0) AS hits
 FROM searches s LEFT JOIN (SELECT search_id, count(*) AS hits FROM ({_SAVED_SQL}) GROUP BY search_id) h
   ON s.search_id = h.search_id
 """
+
+SPELL_SEARCH_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY name NULLS LAST, url NULLS LAST) AS INTEGER) AS rank, name, url
+FROM spells WHERE {_criteria_sql(DEFAULT_CRITERIA)}
+ORDER BY name NULLS LAST, url NULLS LAST LIMIT 20
+"""

@@ -83,3 +83,25 @@ def test_pruned_pages_drop_marked_paragraphs(spark, scratch):
     rows = crawl_jobs.pruned_creature_pages(spark, data, f"{scratch}/out").collect()
     html = [r["html"] for r in rows if r["url"].endswith("ash%20imp/") and "Ash Imp" in r["html"]][0]
     assert "dropped" not in html and "kept" in html
+
+
+def test_followed_catalog_links(spark, scratch):
+    data = crawl_tables(spark, f"{scratch}/data")
+    rows = crawl_jobs.followed_catalog_links(spark, data).collect()
+    got = sorted((r["pos"], r["target"], r["target_fetched_at"] is not None) for r in rows)
+    assert got == [
+        (0, SALT, True),
+        (1, IMP, True),
+        (2, SALT, True),
+        (3, GRIMOIRE + "SpellDisplay.aspx?ItemName=Missing", False),
+    ]
+    assert {r["target_fetched_at"].day for r in rows if r["target"] == SALT} == {5}
+
+
+def test_page_titles(spark, scratch):
+    data = crawl_tables(spark, f"{scratch}/data")
+    titles = {(r["source"], r["url"]): r["title"] for r in crawl_jobs.page_titles(spark, data).collect()}
+    assert titles[("creature_pages", "https://bestiary.example.net/monsters/ash%20imp/")] == "Ash Imp"
+    assert titles[("spell_pages", "https://spellwiki.example.com/spells/a/")] == "Alpha Spell"
+    assert titles[("spell_pages", SALT)] == "Salt Ward"
+    assert titles[("list_pages", GRIMOIRE + "Spells.aspx?Class=All")] is None

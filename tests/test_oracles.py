@@ -32,6 +32,7 @@ CASES = [
     (sj.keyword_search, sj.KEYWORD_SEARCH_SQL),
     (sj.spell_search_count, sj.SPELL_SEARCH_COUNT_SQL),
     (sj.spell_search, sj.SPELL_SEARCH_SQL),
+    (sj.spell_search_preview, sj.SPELL_SEARCH_PREVIEW_SQL),
     (sj.verbal_only_spells, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.verbal_only_frame, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.parsed_levels, sj.PARSED_LEVELS_SQL),
