@@ -63,7 +63,7 @@ def normalize_classes(classes: Iterable[str]) -> list[str]:
 
 def normalize_logic(logic: str | None) -> str:
     """``AND`` or ``OR`` from a logic word; surrounding spaces and case are ignored."""
-    word = "OR" if logic is None else logic.strip().upper()
+    word = "OR" if logic is None else logic.strip(" ").upper()
     if word not in ("AND", "OR"):
         raise ValueError(f"unknown class logic: {logic!r}")
     return word

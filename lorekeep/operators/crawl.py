@@ -76,14 +76,14 @@ def target_of(site, href):
 
 
 def follow(links: DataFrame, pages: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Pair each link (``target``) with the latest good fetch of that exact url.
+    """The latest good fetch of every url some link (``target``) points at.
 
-    Only pages some link points at are kept; a repeated link repeats its page. Pages are
-    reduced to their latest fetch before the join, so each is parsed once downstream.
+    Pages are first narrowed to linked urls (a semi-join on distinct targets), so only those
+    pages move to find their latest fetch; each is then parsed once downstream and a repeated
+    link repeats the page's records when joined back.
     """
-    latest = latest_good_fetches(pages, prefix)
     wanted = links.select(F.col("target").alias("url")).distinct()
-    return latest.join(wanted, "url", "left_semi")
+    return latest_good_fetches(pages.join(wanted, "url", "left_semi"), prefix)
 
 
 LIST_PREFIXES = {"catalog": CATALOG_LIST_PREFIX, "bestiary": BESTIARY_LIST_PREFIX, "wiki": WIKI_LIST_PREFIX}

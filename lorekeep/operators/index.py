@@ -93,6 +93,17 @@ def attach_owners(hits: DataFrame, index: DataFrame) -> DataFrame:
     return joined.select(*[hits[c] for c in hits.columns], F.coalesce("_creatures", _no_names()).alias("creatures"))
 
 
+def attach_owners_from_lists(hits: DataFrame, owners: DataFrame) -> DataFrame:
+    """``attach_owners`` with the index built only for the keys the hits need.
+
+    Creature pairs are narrowed to the hits' lower-cased names before they are grouped, so a
+    selective search never aggregates the whole creature table.
+    """
+    keys = hits.select(F.lower("name").alias("spell")).where(F.col("spell").isNotNull()).distinct()
+    needed = owner_spell_pairs(owners).join(keys, "spell", "left_semi")
+    return attach_owners(hits, invert_pairs(needed))
+
+
 def owner_counts(owners: DataFrame) -> DataFrame:
     """Per spell key: ``owners`` (pairs) and ``distinct_owners`` (distinct names)."""
     return listed_pairs(owners).groupBy("spell").agg(

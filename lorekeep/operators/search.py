@@ -26,7 +26,7 @@ from lorekeep.functions.predicates import (
 )
 from lorekeep.functions.text import result_card
 from lorekeep.functions.tokens import catalog_tokens
-from lorekeep.operators.index import attach_owners
+from lorekeep.operators.index import attach_owners, attach_owners_from_lists
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,15 @@ def count_matches(catalog: DataFrame, criteria: SearchCriteria) -> DataFrame:
 
 def search_with_owners(catalog: DataFrame, index: DataFrame, criteria: SearchCriteria) -> DataFrame:
     """Hits with the creatures listing them (``[]`` when none) and a three-line ``card``."""
-    hits = attach_owners(search(catalog, criteria), index)
+    return with_card(attach_owners(search(catalog, criteria), index))
+
+
+def search_with_creature_lists(catalog: DataFrame, owners: DataFrame, criteria: SearchCriteria) -> DataFrame:
+    """``search_with_owners`` from creature records, grouping only the keys the hits need."""
+    return with_card(attach_owners_from_lists(search(catalog, criteria), owners))
+
+
+def with_card(hits: DataFrame) -> DataFrame:
     return hits.withColumn("card", result_card(F.col("name"), F.col("description"), F.col("creatures")))
 
 
@@ -132,7 +140,7 @@ def criteria_from_saved(row) -> SearchCriteria | None:
     level as no bound; the logic word is compared without outer spaces and case, NULL being OR.
     """
     logic = row["class_logic"]
-    word = "OR" if logic is None else logic.strip().upper()
+    word = "OR" if logic is None else logic.strip(" ").upper()
     if word not in ("AND", "OR"):
         return None
     return SearchCriteria(

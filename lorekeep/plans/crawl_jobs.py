@@ -86,9 +86,8 @@ def soft_error_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Only pages whose text mentions the marker id are parsed; the parse then rules out
     mentions inside comments or scripts.
     """
-    pages = good_fetches(read_table(spark, data_dir, "creature_pages")).where(
-        F.col("html").contains(NOT_FOUND_ARTICLE_ID)
-    )
+    mentions = read_table(spark, data_dir, "creature_pages").where(F.col("html").contains(NOT_FOUND_ARTICLE_ID))
+    pages = good_fetches(mentions)
     return flag_soft_errors(pages, ["url", "fetched_at"]).where("soft_error").select("url", "fetched_at")
 
 

@@ -75,8 +75,7 @@ def spell_search(
     spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Faceted search: hits with the creatures listing them and a text card."""
-    index = ix.spell_index(read_table(spark, data_dir, "creatures"))
-    return sr.search_with_owners(_spells(spark, data_dir), index, criteria)
+    return sr.search_with_creature_lists(_spells(spark, data_dir), read_table(spark, data_dir, "creatures"), criteria)
 
 
 def spell_search_count(
