@@ -14,7 +14,6 @@ from lorekeep.functions.predicates import (
     only_element,
 )
 from lorekeep.functions.tokens import catalog_tokens, distinct_sorted_tokens
-from lorekeep.operators import index as ix
 from lorekeep.operators import search as sr
 from lorekeep.operators.positions import ranked_top, with_global_position
 from lorekeep.sources.schemas import CATALOG_COLUMNS
