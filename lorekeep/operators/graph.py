@@ -5,11 +5,14 @@ rank 1.0 for every node, for a fixed number of rounds or until ranks settle. Not
 the node count, a node without inbound edges gets ``1 - d``, and rank reaching a node without
 outbound edges is not passed on. Repeated edges and self-loops count in shares and out-degrees.
 
-Execution: edges are reduced once to distinct ``(src, dst)`` with a weight ``count / out(src)``
-and materialised, so each round only moves the rank vector. Sources with a very large out-degree
-are split over several salted join keys, so one hub never lands in a single task. Rank vectors
-are written to ``state_dir`` at least every ``save_every`` rounds; a rerun resumes from the last
-complete one.
+Execution: edges are reduced once to distinct ``(src, dst)`` with a weight ``count / out(src)``,
+plus one zero-weight self row per node that carries the node's previous rank, and materialised.
+A round is then one join of the rank vector with these rows and one aggregation per target:
+every node receives (at least its self row), so the aggregation alone yields the whole new
+vector and each node's change, and the plan never refers to a round twice. Sources with a very
+large out-degree are split over several salted join keys, so one hub never lands in a single
+task. Rounds run in blocks of ``save_every``; each block is written to ``state_dir`` in one job,
+and a rerun resumes after the last complete block.
 """
 
 from __future__ import annotations
@@ -38,24 +41,38 @@ def link_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges with ``w = multiplicity / out-degree``, a salt for hot sources, and the
-    number of salts the target uses when it sends (``dst_salts``)."""
+def weighted_edges(edges: DataFrame, extra_nodes: DataFrame | None = None) -> DataFrame:
+    """Rows a round joins with the rank vector: ``src, dst, w, salt, dst_salts, self``.
+
+    One row per distinct edge with ``w = multiplicity / out-degree`` and a salt (spread for hot
+    sources), and one self row per node (``w = 0``, ``self`` true) carrying the node's own rank
+    to its aggregation. ``dst_salts`` is the number of salts the target uses when it sends.
+    """
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     per_source = counted.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("targets"))
     per_source = per_source.withColumn(
         "salts", F.when(F.col("targets") >= HOT_SOURCE_DEGREE, F.lit(HOT_SOURCE_SALTS)).otherwise(F.lit(1))
     )
-    joined = counted.join(per_source, "src")
-    target_salts = per_source.select(F.col("src").alias("dst"), F.col("salts").alias("dst_salts"))
-    return joined.join(target_salts, "dst", "left").select(
-        "src",
-        "dst",
-        (F.col("n") / F.col("out")).alias("w"),
-        F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-        "salts",
-        F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"),
+    salts = per_source.select(F.col("src").alias("node"), "salts")
+    linked = counted.join(per_source, "src").select(
+        "src", "dst", (F.col("n") / F.col("out")).alias("w"), F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt")
+    )
+    target_salts = salts.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
+    linked = linked.join(target_salts, "dst", "left").select(
+        "src", "dst", "w", "salt", F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"), F.lit(False).alias("self")
+    )
+    nodes = graph_nodes(edges)
+    if extra_nodes is not None:
+        nodes = nodes.unionByName(extra_nodes.select("node")).distinct()
+    own = nodes.join(salts, "node", "left").select(
+        F.col("node").alias("src"),
+        F.col("node").alias("dst"),
+        F.lit(0.0).alias("w"),
+        F.lit(0).alias("salt"),
+        F.coalesce("salts", F.lit(1)).alias("dst_salts"),
+        F.lit(True).alias("self"),
     )
+    return linked.unionByName(own)
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -63,14 +80,12 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def rank_step(weighted: DataFrame, ranks: DataFrame, fixed: DataFrame, damping: float) -> DataFrame:
-    """One round: ``node, rank, salts`` for every node.
+def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    """One round: ``node, rank, change, salts`` for every node, from ``node, rank, salts``.
 
-    ``ranks`` is read once: its rows are replicated per salt of their node so that the join key
-    ``(src, salt)`` spreads hot sources; shares are summed per target with map-side partial sums.
-    Every node with an inbound edge receives a share, so the summed targets plus ``fixed`` (the
-    nodes without inbound edges, whose rank is always ``1 - d``) are the whole new vector. Each
-    round adds one join and one aggregation to the plan and never repeats the previous round.
+    ``ranks`` rows are replicated per salt of their node, joined on ``(src, salt)`` (self rows
+    use salt 0), and shares are summed per target with map-side partial sums; the self row
+    brings the previous rank along, so the change needs no second look at ``ranks``.
     """
     sender = ranks.select(
         F.col("node").alias("src"),
@@ -78,25 +93,48 @@ def rank_step(weighted: DataFrame, ranks: DataFrame, fixed: DataFrame, damping:
         F.col("rank").alias("_r"),
     )
     shares = weighted.join(sender, ["src", "salt"]).select(
-        "dst", (F.col("_r") * F.col("w")).alias("share"), "dst_salts"
+        "dst",
+        (F.col("_r") * F.col("w")).alias("share"),
+        F.when(F.col("self"), F.col("_r")).alias("_prev"),
+        "dst_salts",
+    )
+    received = shares.groupBy("dst").agg(
+        F.sum("share").alias("_in"), F.max("_prev").alias("_prev"), F.max("dst_salts").alias("salts")
     )
-    received = shares.groupBy("dst").agg(F.sum("share").alias("_in"), F.max("dst_salts").alias("salts"))
-    inbound = received.select(
-        F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "salts"
+    new_rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")
+    return received.select(
+        F.col("dst").alias("node"), new_rank.alias("rank"), F.abs(new_rank - F.col("_prev")).alias("change"), "salts"
     )
-    return inbound.unionByName(fixed)
 
 
-def _saved_rounds(spark, state_dir: str) -> list[int]:
+def _block_name(last: int) -> str:
+    return f"block={last}"
+
+
+def _complete_blocks(spark, state_dir: str) -> list[int]:
     done = []
     for name in storage.children(spark, state_dir):
-        if name.startswith("iteration=") and storage.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
+        if name.startswith("block=") and storage.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
             done.append(int(name.split("=", 1)[1]))
     return sorted(done)
 
 
-def _round_path(state_dir: str, i: int) -> str:
-    return f"{state_dir}/iteration={i}"
+def _saved_rounds(spark, state_dir: str) -> list[int]:
+    """Rounds whose rank vectors are stored in complete blocks under ``state_dir``."""
+    rounds = []
+    for last in _complete_blocks(spark, state_dir):
+        for name in storage.children(spark, f"{state_dir}/{_block_name(last)}"):
+            if name.startswith("iteration="):
+                rounds.append(int(name.split("=", 1)[1]))
+    return sorted(rounds)
+
+
+def _round(spark, state_dir: str, i: int) -> DataFrame:
+    for last in _complete_blocks(spark, state_dir):
+        path = f"{state_dir}/{_block_name(last)}/iteration={i}"
+        if storage.exists(spark, path):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
 
 
 def pagerank_rounds(
@@ -109,60 +147,56 @@ def pagerank_rounds(
     tolerance: float | None = None,
     keep_every_round: bool = False,
 ) -> int:
-    """Run PageRank, writing rank vectors under ``state_dir``; return the last round run.
+    """Run PageRank in blocks of ``save_every`` rounds under ``state_dir``; return the last round.
 
-    Round ``i`` is written to ``state_dir/iteration=i`` every ``save_every`` rounds, at the last
-    round, and every round when ``keep_every_round`` or ``tolerance`` is set. With ``tolerance``
-    each saved round also holds every node's ``change`` and the run stops after the first round
-    whose largest change is at most ``tolerance``. A rerun on the same ``state_dir`` resumes
-    from the last complete round.
+    Each block is one job writing ``state_dir/block=<last>/iteration=<i>``: the block's last
+    round, or every round of it when ``keep_every_round`` or ``tolerance`` is set (earlier
+    rounds are then reused inside the job, not recomputed). With ``tolerance`` the run ends at
+    the first round whose largest change is at most ``tolerance``. A rerun on the same
+    ``state_dir`` resumes after the last complete block.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    weighted = weighted_edges(edges).checkpoint(eager=True)
-    salts = weighted.select(F.col("src").alias("node"), "salts").distinct()
-    all_nodes = graph_nodes(edges)
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node")).distinct()
-    node_table = (
-        all_nodes.join(salts, "node", "left")
-        .select("node", F.coalesce("salts", F.lit(1)).alias("salts"))
-        .checkpoint(eager=True)
-    )
-    targets = edges.select(F.col("dst").alias("node")).distinct()
-    fixed = (
-        node_table.join(targets, "node", "left_anti")
-        .select("node", F.lit(1.0 - damping).alias("rank"), "salts")
-        .checkpoint(eager=True)
-    )
-
-    def changes_settled(path: str) -> bool:
-        largest = spark.read.parquet(path).agg(F.max("change")).first()[0]
-        return largest is None or largest <= tolerance
+    weighted = weighted_edges(edges, nodes).checkpoint(eager=True)
+    node_salts = weighted.where("self").select(F.col("src").alias("node"), F.col("dst_salts").alias("salts"))
+    every_round = keep_every_round or tolerance is not None
 
-    saved = _saved_rounds(spark, state_dir)
-    start = saved[-1] if saved else 0
+    def first_settled(last: int) -> int | None:
+        stored = spark.read.parquet(f"{state_dir}/{_block_name(last)}")
+        largest = stored.groupBy("iteration").agg(F.max("change").alias("m")).collect()
+        settled = sorted(int(r["iteration"]) for r in largest if r["m"] is None or r["m"] <= tolerance)
+        return settled[0] if settled else None
+
+    blocks = _complete_blocks(spark, state_dir)
+    start = blocks[-1] if blocks else 0
+    if start and tolerance is not None:
+        for last in blocks:
+            found = first_settled(last)
+            if found is not None:
+                return found
     if start:
-        if tolerance is not None and changes_settled(_round_path(state_dir, start)):
-            return start
-        ranks = spark.read.parquet(_round_path(state_dir, start)).select("node", "rank").join(node_table, "node")
+        ranks = _round(spark, state_dir, start).select("node", "rank").join(node_salts, "node")
     else:
-        ranks = node_table.select("node", F.lit(1.0).alias("rank"), "salts")
-    every_round = keep_every_round or tolerance is not None
-    for i in range(start + 1, iterations + 1):
-        step = rank_step(weighted, ranks, fixed, damping)
-        if not (every_round or i % save_every == 0 or i == iterations):
-            ranks = step
-            continue
-        path = _round_path(state_dir, i)
-        out = step.select("node", "rank")
+        ranks = node_salts.select("node", F.lit(1.0).alias("rank"), "salts")
+    while start < iterations:
+        last = min(start + save_every, iterations)
+        kept = []
+        for i in range(start + 1, last + 1):
+            step = rank_step(weighted, ranks, damping)
+            if every_round or i == last:
+                kept.append(step.select("node", "rank", "change", F.lit(i).alias("iteration")))
+            ranks = step.select("node", "rank", "salts")
+        block = kept[0]
+        for more in kept[1:]:
+            block = block.unionByName(more)
+        path = f"{state_dir}/{_block_name(last)}"
+        block.write.mode("overwrite").partitionBy("iteration").parquet(path)
         if tolerance is not None:
-            previous = ranks.select("node", F.col("rank").alias("_old"))
-            out = out.join(previous, "node").select("node", "rank", F.abs(F.col("rank") - F.col("_old")).alias("change"))
-        out.write.mode("overwrite").parquet(path)
-        if tolerance is not None and changes_settled(path):
-            return i
-        ranks = spark.read.parquet(path).select("node", "rank").join(node_table, "node")
+            found = first_settled(last)
+            if found is not None:
+                return found
+        ranks = spark.read.parquet(f"{path}/iteration={last}").select("node", "rank").join(node_salts, "node")
+        start = last
     return iterations
 
 
@@ -176,23 +210,20 @@ def pagerank(
 ) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds."""
     last = pagerank_rounds(edges, state_dir, nodes, iterations, damping, save_every)
-    return edges.sparkSession.read.parquet(_round_path(state_dir, last)).select("node", "rank")
+    return _round(edges.sparkSession, state_dir, last).select("node", "rank")
 
 
 def pagerank_trace(
     edges: DataFrame, state_dir: str, iterations: int = 20, damping: float = 0.8
 ) -> DataFrame:
     """``iteration, node, rank`` for every round from 1 to ``iterations``."""
-    pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
     spark = edges.sparkSession
-    paths = [_round_path(state_dir, i) for i in range(1, iterations + 1)]
-    if not paths:
+    pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
+    blocks = [f"{state_dir}/{_block_name(last)}" for last in _complete_blocks(spark, state_dir)]
+    if not blocks:
         return spark.createDataFrame([], "iteration int, node string, rank double")
-    return (
-        spark.read.option("basePath", state_dir)
-        .parquet(*paths)
-        .select(F.col("iteration").cast("int"), "node", "rank")
-    )
+    rounds = spark.read.option("basePath", state_dir).parquet(*blocks)
+    return rounds.where(F.col("iteration") <= iterations).select(F.col("iteration").cast("int"), "node", "rank")
 
 
 def pagerank_converged(
@@ -203,10 +234,7 @@ def pagerank_converged(
     damping: float = 0.8,
 ) -> DataFrame:
     """``node, rank, rounds``: rounds run until the largest change is at most ``tolerance``."""
-    last = pagerank_rounds(
-        edges, state_dir, None, max_iterations, damping, tolerance=tolerance
-    )
-    return (
-        edges.sparkSession.read.parquet(_round_path(state_dir, last))
-        .select("node", "rank", F.lit(last).cast("int").alias("rounds"))
+    last = pagerank_rounds(edges, state_dir, None, max_iterations, damping, tolerance=tolerance)
+    return _round(edges.sparkSession, state_dir, last).select(
+        "node", "rank", F.lit(last).cast("int").alias("rounds")
     )
