@@ -345,3 +345,105 @@ def page_titles(pages: DataFrame, keys: list[str]) -> DataFrame:
 def pruned_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
     """Keys plus ``html`` cleaned of h3 and sup and of the paragraphs after the section marker."""
     return map_pages(pages, keys, [StructField("html", StringType())], _pruned_rule)
+
+
+# ---------------------------------------------------------------------------------------------
+# Generic page operators, each one pass over ``(url, html)`` pages with its selector as a
+# parameter. The site jobs above combine the same rules in a single parse per page.
+
+LINK_FIELDS = [StructField("pos", IntegerType()), StructField("href", StringType())]
+
+
+def _positions(values: list) -> list[tuple]:
+    return list(enumerate(values))
+
+
+def container_links(pages: DataFrame, tag: str, id_pattern: str, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, pos, href`` of anchors inside ``tag`` elements whose id matches ``id_pattern``."""
+
+    def rule(page):
+        return _positions(links_in_containers(parse_html(page["html"]), tag, id_pattern))
+
+    return map_pages(pages, list(keys), LINK_FIELDS, rule)
+
+
+def body_table_links(pages: DataFrame, drop_tags=PRUNED_TAGS, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, pos, href`` of anchors in the first table's body cells, after removing ``drop_tags``."""
+
+    def rule(page):
+        return _positions(table_links(prune(parse_html(page["html"]), drop_tags)))
+
+    return map_pages(pages, list(keys), LINK_FIELDS, rule)
+
+
+def first_links(pages: DataFrame, item_class: str, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, pos, href``: the first anchor of each li whose whole class attribute is ``item_class``."""
+
+    def rule(page):
+        return _positions(first_links_of_items(parse_html(page["html"]), item_class))
+
+    return map_pages(pages, list(keys), LINK_FIELDS, rule)
+
+
+def drop_pages_with(pages: DataFrame, tag: str, element_id: str) -> DataFrame:
+    """The pages that hold no ``tag`` element with id ``element_id`` (all columns kept)."""
+
+    def rule(page):
+        root = parse_html(page["html"])
+        found = find(root, tag, lambda e: e.attrs.get("id") == element_id) is not None
+        return [] if found else [()]
+
+    return map_pages(pages, list(pages.columns), [], rule)
+
+
+def titles(pages: DataFrame, strip: bool = True, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, title``: text of each page's first h1 (NULL without one)."""
+
+    def rule(page):
+        return [(page_title(parse_html(page["html"]), strip),)]
+
+    return map_pages(pages, list(keys), [StructField("title", StringType())], rule)
+
+
+def prune_elements(pages: DataFrame, tags, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, html`` with every element of ``tags`` removed."""
+
+    def rule(page):
+        return [(to_html(prune(parse_html(page["html"]), tags)),)]
+
+    return map_pages(pages, list(keys), [StructField("html", StringType())], rule)
+
+
+def prune_after_section(pages: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, html`` without the p siblings that follow the section marker."""
+
+    def rule(page):
+        return [(to_html(prune_after_marker(parse_html(page["html"]))),)]
+
+    return map_pages(pages, list(keys), [StructField("html", StringType())], rule)
+
+
+def labelled_fields(pages: DataFrame, fields=CATALOG_FIELDS, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys`` plus one column per field: the text after the field's label, with its default."""
+
+    def rule(page):
+        root = parse_html(page["html"])
+        return [tuple(field_value(root, f) for f in fields)]
+
+    out = [StructField(f.name, STRINGS if f.split else StringType()) for f in fields]
+    return map_pages(pages, list(keys), out, rule)
+
+
+def anchor_texts(pages: DataFrame, anchor_class: str, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """``keys, texts``: texts of anchors of a class, first of equal texts kept, document order."""
+
+    def rule(page):
+        texts: list[str] = []
+        for anchor in elements(parse_html(page["html"]), "a"):
+            if has_class(anchor, anchor_class):
+                text = text_of(anchor)
+                if text not in texts:
+                    texts.append(text)
+        return [(texts,)]
+
+    return map_pages(pages, list(keys), [StructField("texts", STRINGS)], rule)

@@ -107,6 +107,33 @@ def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFram
     )
 
 
+def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, share``: each edge carries its source's rank divided by the source's out-degree."""
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    joined = edges.join(out, "src").join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+    return joined.select("src", "dst", (F.col("rank") / F.col("_out")).alias("share"))
+
+
+def damped_sum(shares: DataFrame, damping: float = 0.8) -> DataFrame:
+    """``node, rank``: per target, ``(1 - d) + d * sum(share)``."""
+    summed = shares.groupBy("dst").agg(F.sum("share").alias("_in"))
+    return summed.select(F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"))
+
+
+def unreached(ranks: DataFrame, received: DataFrame, damping: float = 0.8) -> DataFrame:
+    """``node, rank``: ranked nodes that received nothing, reset to ``1 - d``."""
+    return ranks.join(received, "node", "left_anti").select("node", F.lit(1.0 - damping).alias("rank"))
+
+
+def next_ranks(edges: DataFrame, ranks: DataFrame, damping: float = 0.8) -> DataFrame:
+    """One round from its parts: damped sums of contributions, plus unreached nodes at ``1 - d``.
+
+    ``rank_step`` computes the same round fused into one join and one aggregation.
+    """
+    received = damped_sum(contributions(edges, ranks), damping)
+    return received.unionByName(unreached(ranks, received, damping))
+
+
 def _block_name(last: int) -> str:
     return f"block={last}"
 
