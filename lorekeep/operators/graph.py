@@ -17,7 +17,9 @@ and a rerun resumes after the last complete block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lorekeep.session import ensure_checkpoint_dir
@@ -134,33 +136,25 @@ def next_ranks(edges: DataFrame, ranks: DataFrame, damping: float = 0.8) -> Data
     return received.unionByName(unreached(ranks, received, damping))
 
 
-def _block_name(last: int) -> str:
-    return f"block={last}"
-
-
-def _complete_blocks(spark, state_dir: str) -> list[int]:
-    done = []
-    for name in storage.children(spark, state_dir):
-        if name.startswith("block=") and storage.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+def _complete_blocks(spark, state_dir: str) -> dict[int, str]:
+    """Last round of each complete block → the folder holding it."""
+    return storage.complete_attempts(spark, state_dir, "block")
 
 
 def _saved_rounds(spark, state_dir: str) -> list[int]:
     """Rounds whose rank vectors are stored in complete blocks under ``state_dir``."""
     rounds = []
-    for last in _complete_blocks(spark, state_dir):
-        for name in storage.children(spark, f"{state_dir}/{_block_name(last)}"):
+    for path in _complete_blocks(spark, state_dir).values():
+        for name in storage.children(spark, path):
             if name.startswith("iteration="):
                 rounds.append(int(name.split("=", 1)[1]))
     return sorted(rounds)
 
 
 def _round(spark, state_dir: str, i: int) -> DataFrame:
-    for last in _complete_blocks(spark, state_dir):
-        path = f"{state_dir}/{_block_name(last)}/iteration={i}"
-        if storage.exists(spark, path):
-            return spark.read.parquet(path)
+    for path in _complete_blocks(spark, state_dir).values():
+        if storage.exists(spark, f"{path}/iteration={i}"):
+            return spark.read.parquet(f"{path}/iteration={i}")
     raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
 
 
@@ -176,29 +170,30 @@ def pagerank_rounds(
 ) -> int:
     """Run PageRank in blocks of ``save_every`` rounds under ``state_dir``; return the last round.
 
-    Each block is one job writing ``state_dir/block=<last>/iteration=<i>``: the block's last
+    Each block is one job writing ``state_dir/block=<last>/attempt=<run>/iteration=<i>``: the block's last
     round, or every round of it when ``keep_every_round`` or ``tolerance`` is set (earlier
     rounds are then reused inside the job, not recomputed). With ``tolerance`` the run ends at
     the first round whose largest change is at most ``tolerance``. A rerun on the same
-    ``state_dir`` resumes after the last complete block.
+    ``state_dir`` resumes after the last complete block; nothing already written is replaced.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     weighted = weighted_edges(edges, nodes).checkpoint(eager=True)
     node_salts = weighted.where("self").select(F.col("src").alias("node"), F.col("dst_salts").alias("salts"))
     every_round = keep_every_round or tolerance is not None
+    run = uuid.uuid4().hex[:12]
 
-    def first_settled(last: int) -> int | None:
-        stored = spark.read.parquet(f"{state_dir}/{_block_name(last)}")
+    def first_settled(path: str) -> int | None:
+        stored = spark.read.parquet(path)
         largest = stored.groupBy("iteration").agg(F.max("change").alias("m")).collect()
         settled = sorted(int(r["iteration"]) for r in largest if r["m"] is None or r["m"] <= tolerance)
         return settled[0] if settled else None
 
     blocks = _complete_blocks(spark, state_dir)
-    start = blocks[-1] if blocks else 0
+    start = max(blocks) if blocks else 0
     if start and tolerance is not None:
-        for last in blocks:
-            found = first_settled(last)
+        for last in sorted(blocks):
+            found = first_settled(blocks[last])
             if found is not None:
                 return found
     if start:
@@ -216,12 +211,20 @@ def pagerank_rounds(
         block = kept[0]
         for more in kept[1:]:
             block = block.unionByName(more)
-        path = f"{state_dir}/{_block_name(last)}"
-        block.write.mode("overwrite").partitionBy("iteration").parquet(path)
+        path = f"{state_dir}/block={last}/attempt={run}"
+        watch = None
         if tolerance is not None:
-            found = first_settled(last)
-            if found is not None:
-                return found
+            # The largest change of each round is gathered while the block is written.
+            watch = Observation(f"changes_{last}")
+            block = block.observe(
+                watch, *[F.max(F.when(F.col("iteration") == i, F.col("change"))).alias(str(i)) for i in range(start + 1, last + 1)]
+            )
+        block.write.mode("error").partitionBy("iteration").parquet(path)
+        if watch is not None:
+            largest = watch.get
+            for i in range(start + 1, last + 1):
+                if largest[str(i)] is None or largest[str(i)] <= tolerance:
+                    return i
         ranks = spark.read.parquet(f"{path}/iteration={last}").select("node", "rank").join(node_salts, "node")
         start = last
     return iterations
@@ -246,7 +249,7 @@ def pagerank_trace(
     """``iteration, node, rank`` for every round from 1 to ``iterations``."""
     spark = edges.sparkSession
     pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
-    blocks = [f"{state_dir}/{_block_name(last)}" for last in _complete_blocks(spark, state_dir)]
+    blocks = list(_complete_blocks(spark, state_dir).values())
     if not blocks:
         return spark.createDataFrame([], "iteration int, node string, rank double")
     rounds = spark.read.option("basePath", state_dir).parquet(*blocks)

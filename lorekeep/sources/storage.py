@@ -24,24 +24,20 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a marker or pointer), replacing an older one."""
-    fs, hpath = _fs(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
+def complete_attempts(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
+    """For a folder of ``key=<n>/attempt=<id>`` outputs, the first complete attempt of each n.
+
+    Writers never overwrite: every attempt writes its own folder, and readers take one
+    attempt per key among those holding a ``_SUCCESS`` marker.
+    """
+    chosen: dict[int, str] = {}
+    for name in children(spark, folder):
+        if not name.startswith(f"{key}="):
+            continue
+        number = int(name.split("=", 1)[1])
+        for attempt in sorted(children(spark, f"{folder}/{name}")):
+            path = f"{folder}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and exists(spark, f"{path}/_SUCCESS"):
+                chosen[number] = path
+                break
+    return chosen

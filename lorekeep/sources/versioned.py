@@ -1,8 +1,8 @@
 """A stored table that changes by whole versions, so an interrupted rewrite never shows.
 
-Each write goes to a new version folder; a small pointer file names the current one and is
-replaced only after the version is complete. A stopped job leaves the pointer, and so the
-table, as it was.
+Each write goes to a new folder ``version=<n>-<id>``; Spark marks it complete with ``_SUCCESS``
+only when every part is written. Readers take the highest complete version, so a stopped job
+leaves the table as it was, and nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -14,12 +14,19 @@ from pyspark.sql.types import StructType
 
 from lorekeep.sources import storage
 
-POINTER = "_CURRENT"
+
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    found = []
+    for name in storage.children(spark, table_dir):
+        if name.startswith("version=") and storage.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
+            number = int(name.split("=", 1)[1].split("-", 1)[0])
+            found.append((number, name))
+    return sorted(found)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    text = storage.read_text_file(spark, f"{table_dir}/{POINTER}")
-    return text.strip() if text else None
+    versions = _versions(spark, table_dir)
+    return versions[-1][1] if versions else None
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
@@ -30,9 +37,10 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
 
 
 def commit(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version and make it current; returns the version name."""
+    """Write ``df`` as the next version; it becomes current once complete. Returns its name."""
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("error").parquet(f"{table_dir}/{version}")
-    storage.write_text_file(spark, f"{table_dir}/{POINTER}", version)
-    return version
+    versions = _versions(spark, table_dir)
+    number = versions[-1][0] + 1 if versions else 1
+    name = f"version={number:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(f"{table_dir}/{name}")
+    return name

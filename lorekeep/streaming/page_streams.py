@@ -13,6 +13,8 @@ take explicit folders for the source, sink and checkpoint, so a caller can stop
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from lorekeep.operators.extract import (
 from lorekeep.operators.html_tree import parse_html
 from lorekeep.operators.index import spell_index
 from lorekeep.session import fresh_path
+from lorekeep.sources import storage
 from lorekeep.sources.schemas import PAGE_FETCH, SITE_LINK
 
 STRINGS = ArrayType(StringType())
@@ -149,15 +152,16 @@ def run_link_in_degree(
     """Keep per ``(href, url)`` link counts in streaming state; write each batch's changes.
 
     Links are de-duplicated on ``(url, pos, found_at)`` in state, then counted per target and
-    linking page in update mode. Each micro-batch's changed counts go to ``table/batch=<id>``,
-    rewritten whole on a replay, so the table is exact after any restart.
+    linking page in update mode. Each micro-batch's changed counts go to a new folder
+    ``table/batch=<id>/attempt=<uuid>``; a replayed batch writes another attempt and readers
+    take one complete attempt per batch, so the table is exact after any restart.
     """
     links = _read_stream(spark, source, SITE_LINK, files_per_batch)
     links = links.where(F.col("href").isNotNull() & (F.col("href") != "")).dropDuplicates(["url", "pos", "found_at"])
     counts = links.groupBy("href", "url").agg(F.count(F.lit(1)).alias("n"))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        changed.write.mode("error").parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     _run_to_end(writer, checkpoint)
@@ -165,7 +169,10 @@ def run_link_in_degree(
 
 def in_degree_from_changes(spark: SparkSession, table: str) -> DataFrame:
     """``href, links, pages`` from the stored count changes: the last count of each pair wins."""
-    changes = spark.read.parquet(table)
+    attempts = storage.complete_attempts(spark, table, "batch")
+    if not attempts:
+        return spark.createDataFrame([], "href string, links bigint, pages bigint")
+    changes = spark.read.option("basePath", table).parquet(*attempts.values())
     latest = changes.groupBy("href", "url").agg(F.max_by("n", "batch").alias("n"))
     return latest.groupBy("href").agg(F.sum("n").cast("long").alias("links"), F.count(F.lit(1)).alias("pages"))
 
