@@ -89,23 +89,23 @@ def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFram
     use salt 0), and shares are summed per target with map-side partial sums; the self row
     brings the previous rank along, so the change needs no second look at ``ranks``.
     """
-    sender = ranks.select(
-        F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-        F.col("rank").alias("_r"),
-    )
-    shares = weighted.join(sender, ["src", "salt"]).select(
-        "dst",
-        (F.col("_r") * F.col("w")).alias("share"),
-        F.when(F.col("self"), F.col("_r")).alias("_prev"),
-        "dst_salts",
-    )
-    received = shares.groupBy("dst").agg(
-        F.sum("share").alias("_in"), F.max("_prev").alias("_prev"), F.max("dst_salts").alias("salts")
+    # Written as SQL expressions: one call each when the round is planned.
+    base, scale = f"{1.0 - damping!r}D", f"{damping!r}D"
+    sender = ranks.selectExpr("node AS src", "explode(sequence(0, salts - 1)) AS salt", "rank AS _r")
+    received = (
+        weighted.join(sender, ["src", "salt"])
+        .groupBy("dst")
+        .agg(
+            F.expr("sum(_r * w) AS _in"),
+            F.expr("max(CASE WHEN self THEN _r END) AS _prev"),
+            F.expr("max(dst_salts) AS salts"),
+        )
     )
-    new_rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")
-    return received.select(
-        F.col("dst").alias("node"), new_rank.alias("rank"), F.abs(new_rank - F.col("_prev")).alias("change"), "salts"
+    return received.selectExpr(
+        "dst AS node",
+        f"{base} + {scale} * _in AS rank",
+        f"abs({base} + {scale} * _in - _prev) AS change",
+        "salts",
     )
 
 
@@ -207,7 +207,7 @@ def pagerank_rounds(
             step = rank_step(weighted, ranks, damping)
             if every_round or i == last:
                 kept.append(step.select("node", "rank", "change", F.lit(i).alias("iteration")))
-            ranks = step.select("node", "rank", "salts")
+            ranks = step
         block = kept[0]
         for more in kept[1:]:
             block = block.unionByName(more)

@@ -81,3 +81,9 @@ def test_graph_summary_empty(spark):
     own = spark.createDataFrame([("a", [])], "name string, spells array<string>")
     row = ix.graph_summary(own).first().asDict()
     assert row == dict(edges=0, distinct_edges=0, owners=0, spells=0, max_out_degree=0, max_in_degree=0)
+
+
+def test_dot_lines_quoted(spark):
+    own = spark.createDataFrame([('Say "Hi"', ["a\\b"])], "name string, spells array<string>")
+    lines = [r["line"] for r in dot_lines(own, quote=True).collect() if r["section"] == 1]
+    assert lines == ['"Say\\"Hi\\"" -> "a\\\\b";']
