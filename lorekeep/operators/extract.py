@@ -268,6 +268,10 @@ def _owner_rule(page: dict) -> list[tuple]:
     return [] if record is None else [(False, *record)]
 
 
+def _owner_rule_every_page(page: dict) -> list[tuple]:
+    return _owner_rule(page) or [(False, None, None)]
+
+
 def _wiki_rule(page: dict) -> list[tuple]:
     record = wiki_record(parse_html(page["html"]))
     return [] if record is None else [record]
@@ -315,10 +319,13 @@ def extract_catalog_records(pages: DataFrame, keys: list[str]) -> DataFrame:
     return map_pages(pages, keys, CATALOG_RECORD_FIELDS, _catalog_rule)
 
 
-def extract_owner_records(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys plus ``soft_error, name, spells``: one row per page with a title or a soft error."""
+def extract_owner_records(pages: DataFrame, keys: list[str], keep_all: bool = False) -> DataFrame:
+    """Keys plus ``soft_error, name, spells``: one row per page with a title or a soft error.
+
+    With ``keep_all`` a page with neither still gives a row, with NULL name and spells.
+    """
     fields = [StructField("soft_error", BooleanType()), StructField("name", StringType()), StructField("spells", STRINGS)]
-    return map_pages(pages, keys, fields, _owner_rule)
+    return map_pages(pages, keys, fields, _owner_rule_every_page if keep_all else _owner_rule)
 
 
 def extract_wiki_records(pages: DataFrame, keys: list[str]) -> DataFrame:

@@ -29,14 +29,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lorekeep.operators.extract import (
-    CATALOG_SITE,
-    extract_catalog_records,
-    extract_owner_records,
-    is_soft_error,
-    owner_record,
-)
-from lorekeep.operators.html_tree import parse_html
+from lorekeep.operators.extract import CATALOG_SITE, extract_catalog_records, extract_owner_records
 from lorekeep.operators.index import spell_index
 from lorekeep.session import fresh_path
 from lorekeep.sources import storage
@@ -190,7 +183,7 @@ LATEST_RECORD = StructType(
     [
         StructField("url", StringType()),
         StructField("fetched_at", TimestampType()),
-        StructField("soft_error", BooleanType()),
+        StructField("live", BooleanType()),
         StructField("name", StringType()),
         StructField("spells", STRINGS),
     ]
@@ -199,8 +192,8 @@ LATEST_STATE = StructType([StructField("fetched_at", TimestampType())])
 
 
 def _keep_latest(key, batches, state):
-    """Per url: parse only a fetch newer than the latest one seen, remember its time, emit it."""
-    known = state.get[0] if state.exists else None
+    """Per url: emit a record only when it comes from a fetch newer than any seen before."""
+    known = pd.Timestamp(state.get[0]) if state.exists else None
     newest = None
     for pdf in batches:
         if len(pdf) == 0:
@@ -208,26 +201,26 @@ def _keep_latest(key, batches, state):
         row = pdf.loc[pdf["fetched_at"].idxmax()]
         if newest is None or row["fetched_at"] > newest["fetched_at"]:
             newest = row
-    if newest is None or (known is not None and newest["fetched_at"] <= pd.Timestamp(known)):
+    if newest is None or (known is not None and newest["fetched_at"] <= known):
         return
-    root = parse_html(newest["html"])
-    if is_soft_error(root):
-        record = (True, None, None)
-    else:
-        found = owner_record(root)
-        record = (True, None, None) if found is None else (False, found[0], found[1])
     state.update((newest["fetched_at"].to_pydatetime(),))
-    yield pd.DataFrame(
-        [{"url": key[0], "fetched_at": newest["fetched_at"], "soft_error": record[0], "name": record[1], "spells": record[2]}]
-    )
+    yield pd.DataFrame({name: [newest[name]] for name in LATEST_RECORD.names})
 
 
 def run_latest_records(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Append a url's record whenever a newer good fetch of it arrives (state: latest time per url)."""
+    """Append a url's record whenever a newer good fetch of it arrives.
+
+    Pages are parsed before the shuffle (a stateless Arrow pass), so only compact records move
+    to the per-url state, which holds the time of the newest fetch seen. A record is ``live``
+    unless its page is a soft not-found page or has no title.
+    """
     fetches = _read_stream(spark, source, PAGE_FETCH, files_per_batch).where(F.col("status") == 200)
-    latest = fetches.select("url", "fetched_at", "html").groupBy("url").applyInPandasWithState(
+    records = extract_owner_records(fetches, ["url", "fetched_at"], keep_all=True).select(
+        "url", "fetched_at", (~F.col("soft_error") & F.col("name").isNotNull()).alias("live"), "name", "spells"
+    )
+    latest = records.groupBy("url").applyInPandasWithState(
         _keep_latest, LATEST_RECORD, LATEST_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run_to_end(latest.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
@@ -236,8 +229,8 @@ def run_latest_records(
 def index_from_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The spell index of each url's latest record, soft errors left out."""
     records = spark.read.schema(LATEST_RECORD).parquet(sink)
-    latest = records.groupBy("url").agg(F.max_by(F.struct("soft_error", "name", "spells"), "fetched_at").alias("r"))
-    live = latest.where(~F.col("r.soft_error")).select(F.col("r.name").alias("name"), F.col("r.spells").alias("spells"))
+    latest = records.groupBy("url").agg(F.max_by(F.struct("live", "name", "spells"), "fetched_at").alias("r"))
+    live = latest.where(F.col("r.live")).select(F.col("r.name").alias("name"), F.col("r.spells").alias("spells"))
     return spell_index(live)
 
 
