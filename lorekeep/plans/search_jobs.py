@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,15 +96,19 @@ def spell_search_preview(
 
 
 VERBAL_ONLY_SQL_TEXT = """
-SELECT * FROM catalog
+SELECT * FROM {view}
 WHERE size(components) = 1 AND components[0] = 'V'
 """
 
 
 def verbal_only_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog records whose only component is V, as SQL over a registered view."""
-    _spells(spark, data_dir).createOrReplaceTempView("catalog")
-    return spark.sql(VERBAL_ONLY_SQL_TEXT)
+    """Catalog records whose only component is V, as SQL over a registered view.
+
+    The view gets a name of its own per call, so no view of the caller's session is replaced.
+    """
+    view = f"catalog_{uuid.uuid4().hex[:12]}"
+    _spells(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(VERBAL_ONLY_SQL_TEXT.format(view=view))
 
 
 def verbal_only_frame(spark: SparkSession, data_dir: str) -> DataFrame:
