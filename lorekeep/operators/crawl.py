@@ -15,30 +15,43 @@ from lorekeep.operators.extract import (
 )
 
 
-def good_fetches(pages: DataFrame, prefix: str | None = None) -> DataFrame:
+def parse_partitions(df: DataFrame) -> int:
+    """Partitions for a frame whose rows are parsed next: the session's shuffle partitions.
+
+    Parsing is CPU-bound per row, so pages to parse are spread over a fixed number of tasks
+    instead of being merged by size, as adaptive execution would do for small but costly data.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def good_fetches(pages: DataFrame, prefix: str | None = None, for_parsing: bool = False) -> DataFrame:
     """Status-200 fetches (optionally of urls with ``prefix``), copies of one fetch collapsed."""
     good = pages.where(F.col("status") == 200)
     if prefix:
         good = good.where(F.col("url").startswith(prefix))
+    if for_parsing:
+        good = good.repartition(parse_partitions(good), "url", "fetched_at")
     return good.dropDuplicates(["url", "fetched_at"])
 
 
-def latest_good_fetches(pages: DataFrame, prefix: str | None = None, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+def latest_good_fetches(
+    pages: DataFrame, prefix: str | None = None, keys: tuple[str, ...] = ("url",), for_parsing: bool = False
+) -> DataFrame:
     """The latest status-200 fetch of each url (per ``keys``): ``*keys, fetched_at, html``.
 
     A ``row_number() == 1`` filter lets Spark keep only each task's latest fetch per key
-    before the shuffle, so a url fetched many times moves one page per task.
+    before the shuffle, so a url fetched many times moves one page per task. With
+    ``for_parsing`` the shuffle is an explicit hash partitioning by key into
+    ``parse_partitions`` tasks, so the parse that follows runs in parallel.
     """
     good = pages.where(F.col("status") == 200)
     if prefix:
         good = good.where(F.col("url").startswith(prefix))
+    good = good.select(*keys, "fetched_at", "html")
+    if for_parsing:
+        good = good.repartition(parse_partitions(good), *keys)
     order = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc())
-    return (
-        good.select(*keys, "fetched_at", "html")
-        .withColumn("_n", F.row_number().over(order))
-        .where(F.col("_n") == 1)
-        .drop("_n")
-    )
+    return good.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
 
 
 def fetched_urls(*tables: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def follow(links: DataFrame, pages: DataFrame, prefix: str | None = None) -> Dat
     link repeats the page's records when joined back.
     """
     wanted = links.select(F.col("target").alias("url")).distinct()
-    return latest_good_fetches(pages.join(wanted, "url", "left_semi"), prefix)
+    return latest_good_fetches(pages.join(wanted, "url", "left_semi"), prefix, for_parsing=True)
 
 
 LIST_PREFIXES = {"catalog": CATALOG_LIST_PREFIX, "bestiary": BESTIARY_LIST_PREFIX, "wiki": WIKI_LIST_PREFIX}

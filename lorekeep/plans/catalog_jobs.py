@@ -61,7 +61,7 @@ def refresh_catalog(spark: SparkSession, table_dir: str, spell_pages: DataFrame)
     The merged table is committed as a new version; rerunning with the same pages changes nothing.
     """
     stored = versioned.read_current(spark, table_dir, CATALOG)
-    latest = latest_good_fetches(spell_pages, CATALOG_SITE)
+    latest = latest_good_fetches(spell_pages, CATALOG_SITE, for_parsing=True)
     records = extract_catalog_records(latest, ["url"]).select(*CATALOG_COLUMNS)
     kept = stored.join(latest.select("url"), "url", "left_anti").select(*CATALOG_COLUMNS)
     versioned.commit(records.unionByName(kept), table_dir)

@@ -43,7 +43,7 @@ def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title (stripped text of the first h1, NULL without one) of the latest good fetch of every
     page url of the three page tables."""
-    latest = latest_good_fetches(_all_pages(spark, data_dir), keys=("source", "url"))
+    latest = latest_good_fetches(_all_pages(spark, data_dir), keys=("source", "url"), for_parsing=True)
     return extract_titles(latest, ["source", "url", "fetched_at"])
 
 
@@ -95,7 +95,7 @@ def pruned_creature_pages(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Good creature fetches cleaned of h3 and sup elements and of the paragraphs after the
     special-abilities marker, stored as Parquet (``url, fetched_at, html``)."""
     out_dir = out_dir or fresh_path(spark, "pruned_creature_pages")
-    pages = good_fetches(read_table(spark, data_dir, "creature_pages"))
+    pages = good_fetches(read_table(spark, data_dir, "creature_pages"), for_parsing=True)
     pruned_pages(pages, ["url", "fetched_at"]).write.mode("error").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
