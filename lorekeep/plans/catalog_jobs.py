@@ -54,6 +54,16 @@ def wiki_catalog_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_records_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the latest good fetch of every catalog page, with each block's position.
+
+    ``url, fetched_at, block`` and the six record fields, one row per titled block; the batch
+    view of what the catalog stream extracts, limited to each page's current fetch.
+    """
+    latest = latest_good_fetches(read_table(spark, data_dir, "spell_pages"), CATALOG_SITE, for_parsing=True)
+    return extract_catalog_records(latest, ["url", "fetched_at"])
+
+
 def refresh_catalog(spark: SparkSession, table_dir: str, spell_pages: DataFrame) -> DataFrame:
     """Upsert the stored catalog at ``table_dir`` with records of each catalog page's latest good
     fetch: a page's records replace every stored row with its url; other rows stay.

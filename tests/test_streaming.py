@@ -72,3 +72,13 @@ def test_index_stream_matches_latest_batch(spark, sf001, scratch):
     live = extract_owner_records(latest, ["url"]).where(~F.col("soft_error"))
     want = spell_index(live)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_batch_records_are_the_latest_fetches_of_the_stream(spark, sf001, scratch):
+    from lorekeep.plans.catalog_jobs import catalog_records_by_page
+
+    streamed = ps.stream_catalog_extraction(spark, sf001, f"{scratch}/s")
+    batch = catalog_records_by_page(spark, sf001)
+    latest = batch.select("url", "fetched_at").distinct()
+    want = streamed.join(latest, ["url", "fetched_at"], "left_semi")
+    assert rows_of(batch.collect()) == rows_of(want.select(*batch.columns).collect())
