@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorekeep.functions.text import link_url
-from lorekeep.operators.extract import (
-    BESTIARY_LIST_PREFIX,
-    CATALOG_LIST_PREFIX,
-    CATALOG_SITE,
-    WIKI_LIST_PREFIX,
-    extract_list_links,
-)
+from lorekeep.operators.extract import CATALOG_SITE, extract_list_links
 
 
 def parse_partitions(df: DataFrame) -> int:
@@ -81,6 +75,7 @@ def harvested_links(list_pages: DataFrame, prefix: str, keys=("url", "fetched_at
 
 
 def target_of(site, href):
+    """The fetchable address of a harvested href, by the rule of the site it was found on."""
     return (
         F.when(site == "catalog", link_url(href, CATALOG_SITE))
         .when(site == "bestiary", link_url(href))
@@ -98,5 +93,3 @@ def follow(links: DataFrame, pages: DataFrame, prefix: str | None = None) -> Dat
     wanted = links.select(F.col("target").alias("url")).distinct()
     return latest_good_fetches(pages.join(wanted, "url", "left_semi"), prefix, for_parsing=True)
 
-
-LIST_PREFIXES = {"catalog": CATALOG_LIST_PREFIX, "bestiary": BESTIARY_LIST_PREFIX, "wiki": WIKI_LIST_PREFIX}
