@@ -15,7 +15,8 @@ def parse_partitions(df: DataFrame) -> int:
     Parsing is CPU-bound per row, so pages to parse are spread over a fixed number of tasks
     instead of being merged by size, as adaptive execution would do for small but costly data.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
 
 
 def good_fetches(pages: DataFrame, prefix: str | None = None, for_parsing: bool = False) -> DataFrame:
