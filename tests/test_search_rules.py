@@ -93,3 +93,20 @@ def test_unknown_logic_is_rejected():
 
     with pytest.raises(ValueError):
         SearchCriteria(classes=("bard",), logic="XOR")
+
+
+def test_default_searches_keep_some_rows_and_drop_some(spark, sf001):
+    from lorekeep.plans import search_jobs
+    from lorekeep.sources.tables import read_table
+
+    total = read_table(spark, sf001, "spells").count()
+    for job in (
+        search_jobs.name_contains_search,
+        search_jobs.components_within_search,
+        search_jobs.class_level_search,
+        search_jobs.keyword_search,
+        search_jobs.verbal_only_spells,
+        search_jobs.spell_search,
+    ):
+        kept = job(spark, sf001).count()
+        assert 0 < kept < total, job.__name__
