@@ -169,12 +169,12 @@ def batch_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     every search of the group against the row and explodes the ids that pass. There is no join
     and no shuffle: work is linear in catalog rows times searches, which is the output's bound.
     """
-    n = searches.count()
-    if n > MAX_SAVED_SEARCHES:
-        raise ValueError(f"{n} saved searches exceed the limit of {MAX_SAVED_SEARCHES}")
+    columns = ["search_id", "name_text", "min_level", "max_level", "components", "classes", "class_logic", "keywords"]
+    rows = searches.select(*columns).limit(MAX_SAVED_SEARCHES + 1).collect()
+    if len(rows) > MAX_SAVED_SEARCHES:
+        raise ValueError(f"more than {MAX_SAVED_SEARCHES} saved searches")
     compiled: list[tuple[int, SearchCriteria]] = []
-    for row in searches.select("search_id", "name_text", "min_level", "max_level", "components",
-                               "classes", "class_logic", "keywords").toLocalIterator():
+    for row in rows:
         criteria = criteria_from_saved(row)
         if criteria is not None:
             compiled.append((int(row["search_id"]), criteria))
@@ -188,7 +188,9 @@ def batch_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
         "components",
         lowered_name(F.col("name")).alias("_lname"),
         parse_levels(F.col("levels")).alias("_entries"),
-        F.array_intersect(catalog_tokens(), F.array(*[F.lit(k) for k in all_keywords]).cast("array<string>")).alias("_kw"),
+        F.array_intersect(
+            catalog_tokens(), F.expr(f"CAST(array({', '.join(sql_string(k) for k in all_keywords)}) AS array<string>)")
+        ).alias("_kw"),
     )
     passes = []
     for start in range(0, len(compiled), SEARCHES_PER_PASS):
