@@ -151,10 +151,17 @@ def _saved_rounds(spark, state_dir: str) -> list[int]:
     return sorted(rounds)
 
 
+ROUND_SCHEMA = "node string, rank double, change double"
+
+
 def _round(spark, state_dir: str, i: int) -> DataFrame:
-    for path in _complete_blocks(spark, state_dir).values():
+    """The stored rank vector of round ``i`` (empty for a graph without nodes)."""
+    blocks = _complete_blocks(spark, state_dir)
+    for path in blocks.values():
         if storage.exists(spark, f"{path}/iteration={i}"):
-            return spark.read.parquet(f"{path}/iteration={i}")
+            return spark.read.schema(ROUND_SCHEMA).parquet(f"{path}/iteration={i}")
+    if blocks:
+        return spark.createDataFrame([], ROUND_SCHEMA)
     raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
 
 
@@ -184,6 +191,8 @@ def pagerank_rounds(
     run = uuid.uuid4().hex[:12]
 
     def first_settled(path: str) -> int | None:
+        if not any(name.startswith("iteration=") for name in storage.children(spark, path)):
+            return int(path.split("block=", 1)[1].split("/", 1)[0])
         stored = spark.read.parquet(path)
         largest = stored.groupBy("iteration").agg(F.max("change").alias("m")).collect()
         settled = sorted(int(r["iteration"]) for r in largest if r["m"] is None or r["m"] <= tolerance)
@@ -225,7 +234,7 @@ def pagerank_rounds(
             for i in range(start + 1, last + 1):
                 if largest[str(i)] is None or largest[str(i)] <= tolerance:
                     return i
-        ranks = spark.read.parquet(f"{path}/iteration={last}").select("node", "rank").join(node_salts, "node")
+        ranks = _round(spark, state_dir, last).select("node", "rank").join(node_salts, "node")
         start = last
     return iterations
 
@@ -250,7 +259,7 @@ def pagerank_trace(
     spark = edges.sparkSession
     pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
     blocks = list(_complete_blocks(spark, state_dir).values())
-    if not blocks:
+    if not _saved_rounds(spark, state_dir):
         return spark.createDataFrame([], "iteration int, node string, rank double")
     rounds = spark.read.option("basePath", state_dir).parquet(*blocks)
     return rounds.where(F.col("iteration") <= iterations).select(F.col("iteration").cast("int"), "node", "rank")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lorekeep.operators.crawl import follow, harvested_links, latest_good_fetches
 from lorekeep.operators.extract import (
@@ -16,7 +17,7 @@ from lorekeep.operators.extract import (
 from lorekeep.session import fresh_path
 from lorekeep.sources import versioned
 from lorekeep.sources.json_io import read_json_array, write_json_array
-from lorekeep.sources.schemas import CATALOG, CATALOG_COLUMNS, REQUIRED
+from lorekeep.sources.schemas import CATALOG, CATALOG_COLUMNS, REQUIRED, VALIDATION_EXTRA
 from lorekeep.sources.tables import read_table
 
 # White space removed around names: spaces, tabs, newlines and the other ASCII spaces.
@@ -124,8 +125,8 @@ def validate_catalog_records(spark: SparkSession, data_dir: str, out_dir: str |
     their problems to ``out_dir/valid=false`` (the quarantine), in one write."""
     out_dir = out_dir or fresh_path(spark, "validated_catalog")
     check_records(read_table(spark, data_dir, "spells")).write.mode("error").partitionBy("valid").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
-    return stored.select(*CATALOG_COLUMNS, "problems", F.col("valid").cast("boolean").alias("valid"))
+    schema = StructType(CATALOG.fields + VALIDATION_EXTRA)
+    return spark.read.schema(schema).parquet(out_dir).select(*CATALOG_COLUMNS, "problems", "valid")
 
 
 def duplicate_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def latest_page_fetches(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_path(spark, "latest_fetches")
     latest = latest_good_fetches(_all_pages(spark, data_dir), keys=("source", "url"))
     latest.write.mode("error").partitionBy("source").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("source", "url", "fetched_at", "html")
+    stored = "url string, fetched_at timestamp, html string, source string"
+    return spark.read.schema(stored).parquet(out_dir).select("source", "url", "fetched_at", "html")
 
 
 def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def pruned_creature_pages(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_path(spark, "pruned_creature_pages")
     pages = good_fetches(read_table(spark, data_dir, "creature_pages"), for_parsing=True)
     pruned_pages(pages, ["url", "fetched_at"]).write.mode("error").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.schema("url string, fetched_at timestamp, html string").parquet(out_dir)
 
 
 def unfetched_list_links(spark: SparkSession, data_dir: str) -> DataFrame:
