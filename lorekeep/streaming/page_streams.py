@@ -61,11 +61,18 @@ def _run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def good_fetch_stream(pages: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Status-200 fetches (of urls with ``prefix``), each ``(url, fetched_at)`` once."""
+def good_fetch_stream(pages: DataFrame, prefix: str | None = None, lateness: str | None = None) -> DataFrame:
+    """Status-200 fetches (of urls with ``prefix``), each ``(url, fetched_at)`` once.
+
+    Without ``lateness`` every fetch key stays in state, so a fetch arriving however late is
+    still recognised. With ``lateness`` (such as ``"45 days"``) state older than the watermark
+    is dropped, bounding state at the price of ignoring fetches later than that.
+    """
     good = pages.where(F.col("status") == 200)
     if prefix:
         good = good.where(F.col("url").startswith(prefix))
+    if lateness:
+        good = good.withWatermark("fetched_at", lateness)
     return good.dropDuplicates(["url", "fetched_at"])
 
 
@@ -82,10 +89,15 @@ OWNER_RECORD = StructType(
 
 
 def run_owner_extraction(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    lateness: str | None = None,
 ) -> None:
     """Append one creature record per good, non-soft-error fetch of the creature pages at ``source``."""
-    fetches = good_fetch_stream(_read_stream(spark, source, PAGE_FETCH, files_per_batch))
+    fetches = good_fetch_stream(_read_stream(spark, source, PAGE_FETCH, files_per_batch), lateness=lateness)
     records = extract_owner_records(fetches, ["url", "fetched_at"]).where(~F.col("soft_error"))
     writer = records.select("url", "fetched_at", "name", "spells").writeStream.format("parquet").option("path", sink)
     _run_to_end(writer.outputMode("append"), checkpoint)
@@ -116,10 +128,15 @@ CATALOG_RECORD = StructType(
 
 
 def run_catalog_extraction(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    lateness: str | None = None,
 ) -> None:
     """Append the titled record blocks of every good catalog-page fetch at ``source``."""
-    fetches = good_fetch_stream(_read_stream(spark, source, PAGE_FETCH, files_per_batch), CATALOG_SITE)
+    fetches = good_fetch_stream(_read_stream(spark, source, PAGE_FETCH, files_per_batch), CATALOG_SITE, lateness)
     records = extract_catalog_records(fetches, ["url", "fetched_at"])
     writer = records.writeStream.format("parquet").option("path", sink).outputMode("append")
     _run_to_end(writer, checkpoint)

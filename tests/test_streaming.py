@@ -82,3 +82,12 @@ def test_batch_records_are_the_latest_fetches_of_the_stream(spark, sf001, scratc
     latest = batch.select("url", "fetched_at").distinct()
     want = streamed.join(latest, ["url", "fetched_at"], "left_semi")
     assert rows_of(batch.collect()) == rows_of(want.select(*batch.columns).collect())
+
+
+def test_bounded_state_option_keeps_results_within_lateness(spark, sf001, scratch):
+    ps.run_owner_extraction(
+        spark, ps.stream_source(sf001, "creature_pages"), f"{scratch}/sink", f"{scratch}/ckpt", lateness="3650 days"
+    )
+    got = spark.read.parquet(f"{scratch}/sink").select("url", "fetched_at", "name", "spells")
+    want = ps.stream_owner_extraction(spark, sf001, f"{scratch}/once")
+    assert rows_of(got.collect()) == rows_of(want.collect())
