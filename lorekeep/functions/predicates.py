@@ -1,4 +1,4 @@
-"""Search predicates over catalog columns. Empty criteria are folded to ``TRUE`` at plan time."""
+"""Search predicates over catalog columns. Empty criteria fold to a constant true at plan time."""
 
 from __future__ import annotations
 

@@ -105,3 +105,24 @@ def test_page_titles(spark, scratch):
     assert titles[("spell_pages", "https://spellwiki.example.com/spells/a/")] == "Alpha Spell"
     assert titles[("spell_pages", SALT)] == "Salt Ward"
     assert titles[("list_pages", GRIMOIRE + "Spells.aspx?Class=All")] is None
+
+
+def test_unclosed_blocks_nest_and_both_count():
+    from lorekeep.operators.extract import catalog_records
+
+    # Made-up page whose first record block is never closed, so the second nests inside it.
+    page = (
+        '<span id="ctl00_MainContent_DataListTypes_ctl00"><h1 class="title">Outer</h1>'
+        "<b>Casting Time</b> 1 round<br>"
+        '<span id="ctl00_MainContent_DataListTypes_ctl01"><h1 class="title">Inner</h1>'
+        "<b>Casting Time</b> 2 rounds</span>"
+    )
+    records = catalog_records(parse_html(page))
+    assert [(r[0], r[1], r[3]) for r in records] == [(0, "Outer", "1 round"), (1, "Inner", "2 rounds")]
+
+
+def test_label_without_text_after_it_takes_the_default():
+    from lorekeep.operators.extract import catalog_records
+
+    page = '<span id="ctl00_MainContent_DataListTypes_ctl00"><h1 class="title">X</h1><b>Level</b><br></span>'
+    assert catalog_records(parse_html(page))[0][2] == []
