@@ -151,7 +151,7 @@ def _saved_rounds(spark, state_dir: str) -> list[int]:
     return sorted(rounds)
 
 
-ROUND_SCHEMA = "node string, rank double, change double"
+ROUND_SCHEMA = "node string, rank double, change double, salts int"
 
 
 def _round(spark, state_dir: str, i: int) -> DataFrame:
@@ -206,7 +206,7 @@ def pagerank_rounds(
             if found is not None:
                 return found
     if start:
-        ranks = _round(spark, state_dir, start).select("node", "rank").join(node_salts, "node")
+        ranks = _round(spark, state_dir, start).select("node", "rank", "salts")
     else:
         ranks = node_salts.select("node", F.lit(1.0).alias("rank"), "salts")
     while start < iterations:
@@ -215,7 +215,7 @@ def pagerank_rounds(
         for i in range(start + 1, last + 1):
             step = rank_step(weighted, ranks, damping)
             if every_round or i == last:
-                kept.append(step.select("node", "rank", "change", F.lit(i).alias("iteration")))
+                kept.append(step.select("node", "rank", "change", "salts", F.lit(i).alias("iteration")))
             ranks = step
         block = kept[0]
         for more in kept[1:]:
@@ -234,7 +234,7 @@ def pagerank_rounds(
             for i in range(start + 1, last + 1):
                 if largest[str(i)] is None or largest[str(i)] <= tolerance:
                     return i
-        ranks = _round(spark, state_dir, last).select("node", "rank").join(node_salts, "node")
+        ranks = _round(spark, state_dir, last).select("node", "rank", "salts")
         start = last
     return iterations
 
