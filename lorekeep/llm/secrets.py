@@ -39,7 +39,8 @@ def secret_spans(
     kinds in ``IF_LIVE`` are listed only then. A document without owner counts as one unnamed owner.
     """
     rows = identified(docs, id_column, text_column, F.col(owner_column).cast("string").alias("owner"), F.col(repository_column).cast("string").alias("repository"))
-    found = _matches(rows.where(F.col("text").isNotNull()))
+    anything = "|".join(pattern for _, pattern, *_ in [*ALWAYS, *IF_LIVE])
+    found = _matches(rows.where(F.col("text").rlike(anything)))
     by_owner = found.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = found.drop("owner", "repository").distinct().join(spread, "value").withColumn("live", F.col("owners") <= max_owners)
