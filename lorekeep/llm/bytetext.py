@@ -61,8 +61,8 @@ class RangeHasher:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text starts; a null counts as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of all texts (strings or binary) in a row, and where each text starts; a null counts as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(offsets):
         offsets = np.zeros(1, np.int64)

@@ -9,6 +9,7 @@ from lorekeep.llm.decontamination import benchmark_hits
 from lorekeep.llm.licences import licence_mentions
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.quality_rules import judged, learn_from_labels
+from lorekeep.llm.repeated_strings import without_repeated_strings
 from lorekeep.llm.secrets import secret_report
 from lorekeep.llm.tables import read
 
@@ -46,3 +47,9 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live"
     )
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that stand elsewhere too."""
+    left = without_repeated_strings(read(spark, data_dir, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
