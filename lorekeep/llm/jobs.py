@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lorekeep.llm.decontamination import benchmark_hits
 from lorekeep.llm.licences import licence_mentions
 from lorekeep.llm.near_duplicates import near_duplicates
+from lorekeep.llm.perspectives import perspectives
 from lorekeep.llm.quality_rules import judged, learn_from_labels
 from lorekeep.llm.repeated_strings import without_repeated_strings
 from lorekeep.llm.secrets import secret_report
+from lorekeep.llm.source_mix import SourceMix
 from lorekeep.llm.tables import read
 
 
@@ -53,3 +55,13 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that stand elsewhere too."""
     left = without_repeated_strings(read(spark, data_dir, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus."""
+    return SourceMix(read(spark, data_dir, "documents")).taken().withColumnRenamed("id", "doc_id")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text from the side of each of its speakers."""
+    return perspectives(read(spark, data_dir, "conversations"))
