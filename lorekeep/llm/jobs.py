@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.decontamination import benchmark_hits
+from lorekeep.llm.languages import identify_languages, learn_languages
 from lorekeep.llm.licences import licence_mentions
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.perspectives import perspectives
@@ -65,3 +66,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text from the side of each of its speakers."""
     return perspectives(read(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of those with a known one."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read(spark, data_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
