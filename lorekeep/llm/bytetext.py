@@ -126,3 +126,13 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
         word = padded[np.where(inside, at + k, len(hashes))]
         out = mix(out + np.where(inside, word, np.uint64(0)), k + 1)
     return out, begin
+
+
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` consecutive values."""
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.decontamination import benchmark_hits
+from lorekeep.llm.fuzzy_passages import fuzzy_passages
 from lorekeep.llm.languages import identify_languages, learn_languages
 from lorekeep.llm.licences import licence_mentions
 from lorekeep.llm.near_duplicates import near_duplicates
@@ -74,3 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that stand in several documents, small changes allowed."""
+    return fuzzy_passages(read(spark, data_dir, "documents"))

@@ -77,16 +77,6 @@ def _sort_pass(pieces: DataFrame, gram: int, length: int) -> tuple[DataFrame, Da
     return repeated, told.where((F.col("mixed") | F.col("alone_twice")) & one).select(*_PIECE, "start", "count")
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` consecutive values."""
-    span = 1
-    while span * 2 <= width:
-        values = np.minimum(values[:-span], values[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
-
-
 def _slices(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
     """Byte ranges that together hold every window once: a slice reaches into the next by a window less one."""
     for start in range(0, int(offsets[-1]), bytetext.SLICE):
@@ -103,7 +93,7 @@ def _runner(gram: int, length: int):
                     continue
                 hasher = bytetext.RangeHasher(part)
                 grams = bytetext.mix(hasher.every(gram), 11)
-                least = _least(grams, length - gram + 1)
+                least = bytetext.least_of(grams, length - gram + 1)
                 first, last = np.searchsorted(offsets, [begin, begin + len(least) - 1], "right") - 1
                 inside = np.clip(offsets[first : last + 2], begin, begin + len(least))
                 ends = np.repeat(offsets[first + 1 : last + 2], np.diff(inside)) - begin
