@@ -31,6 +31,8 @@ SYMBOLS = 64
 BITS = 16
 #: Standard deviations of the signature distance that a pair at the threshold may lie above its mean.
 MARGIN = 5.3
+#: Hash classes by which shingles are counted to bound an intersection.
+CLASSES = 64
 
 
 def near_duplicates(
@@ -111,8 +113,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _still_apart(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet, lie in different groups so far, and could reach the threshold.
 
-    A shingle that no other set holds can't be part of an intersection. So two sets share at most
-    the smaller count of common shingles, which must make up ``percent`` of their union. On each key
+    A shingle that no other set holds can't be part of an intersection. The others are counted by
+    hash class; two sets share at most the smaller count of each class, and the sum of these must make
+    up ``percent`` of their union. On each key
     only entries outside the key's largest group look for partners, as every open pair has one.
     """
     grouped = meetings.select("key", "entry").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
@@ -127,19 +130,19 @@ def _still_apart(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percen
     alone = (
         unsettled.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         .agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1")
-        .groupBy("id").agg(F.count("*").alias("alone"))
+        .groupBy("id").agg(F.collect_list("shingle").alias("alone"))
     )
     room = (
-        unsettled.select(F.col("id").alias("entry"), F.size("shingles").alias("n"))
-        .join(alone.withColumnRenamed("id", "entry"), "entry", "left")
-        .select("entry", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+        unsettled.join(alone, "id", "left").mapInArrow(_profiler, "entry long, n int, common int, profile array<int>")
         .where(100 * F.col("common") >= percent * F.col("n"))
     )
     ready = open_keys.join(room, "entry")
-    seeking = ready.where("component <> largest").select("key", *[F.col(c).alias(f"{c}_a") for c in ("entry", "component", "n", "common")])
-    possible = (100 + percent) * F.least("common", "common_a") >= percent * (F.col("n") + F.col("n_a"))
+    seeking = ready.where("component <> largest").select("key", *[F.col(c).alias(f"{c}_a") for c in ("entry", "component", "n", "common", "profile")])
+    most = sum(F.least(F.get("profile", F.lit(k)), F.get("profile_a", F.lit(k))) for k in range(CLASSES))
+    needed = percent * (F.col("n") + F.col("n_a"))
+    possible = ((100 + percent) * F.least("common", "common_a") >= needed) & ((100 + percent) * most >= needed)
     once = (F.col("component") == F.col("largest")) | (F.col("entry_a") < F.col("entry"))
-    pairs = seeking.join(ready, "key").where((F.col("component") != F.col("component_a")) & possible & once)
+    pairs = seeking.join(ready, "key").where((F.col("component") != F.col("component_a")) & once & possible)
     return pairs.select(F.least("entry_a", "entry").alias("a"), F.greatest("entry_a", "entry").alias("b")).distinct()
 
 
@@ -193,3 +196,20 @@ def _shingler(size: int):
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), lists], ["id", "shingles"])
 
     return shingle
+
+
+def _profiler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size, and its shingles that other sets hold too: how many, and how many of each hash class."""
+    for batch in batches:
+        every, alone = batch.column("shingles"), batch.column("alone").fill_null([])
+        sizes = every.value_lengths().to_numpy()
+        profile = np.zeros((len(batch), CLASSES), np.int32)
+        for lists, sign in ((every, 1), (alone, -1)):
+            row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            kind = (lists.flatten().to_numpy().view(np.uint64) % np.uint64(CLASSES)).astype(np.int64)
+            profile += sign * np.bincount(row * CLASSES + kind, minlength=profile.size).reshape(profile.shape).astype(np.int32)
+        bounds = np.arange(0, profile.size + 1, CLASSES, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(sizes.astype(np.int32)), pa.array(profile.sum(1).astype(np.int32)), pa.ListArray.from_arrays(bounds, pa.array(profile.ravel()))],
+            ["entry", "n", "common", "profile"],
+        )
