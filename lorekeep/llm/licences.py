@@ -52,10 +52,10 @@ def licence_mentions(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     looked_up = texts.select("id", "version", "words", F.posexplode_outer("words").alias("at", "word"))
     met = looked_up.withColumn("word", F.lower("word")).join(F.broadcast(index), "word").withColumn("start", F.col("at") - F.col("offset"))
     fits = (F.col("start") >= 0) & (F.col("start") + F.size("phrase") <= F.size("words"))
-    met = met.where(fits).select("id", "version", "label", "start", "anchors", "phrase", "before", "weights", "word", _around().alias("around"))
+    met = met.where(fits).select("id", "version", "label", "start", "anchors", "phrase", "before", "weights", "offset", _around().alias("around"))
     agreed = (
         met.groupBy("id", "version", "label", "start")
-        .agg(F.count("*").alias("agreeing"), *[F.first(c).alias(c) for c in ("anchors", "phrase", "before", "weights", "around")])
+        .agg(F.size(F.collect_set("offset")).alias("agreeing"), *[F.first(c).alias(c) for c in ("anchors", "phrase", "before", "weights", "around")])
         .where("agreeing = anchors")
     )
     there = F.slice("around", F.least(F.size("before"), F.col("start")) + 1, F.size("phrase"))
