@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.llm.decontamination import without_contaminated
-from lorekeep.llm.near_duplicates import near_duplicates
+from lorekeep.llm.near_duplicates import without_near_duplicates
 from lorekeep.llm.quality_rules import judged, learn_from_labels
 from lorekeep.llm.secrets import without_secrets
 from lorekeep.llm.source_mix import SourceMix
@@ -24,8 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def benchmark_hits(
     one without words, text or id is ignored. ``items`` lists the ids found, sorted as strings.
     A null text has no words. Rows that repeat an id each get the result of their own text.
     """
+    return _hits(docs, benchmark, window_words, id_column, text_column).drop("version").withColumnRenamed("id", id_column)
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, id_column: str, text_column: str) -> DataFrame:
+    """``benchmark_hits`` with the ``version`` that tells texts under one id apart."""
     rows = identified(docs, id_column, text_column)
     texts = rows.select("id", "version", letter_words(F.col("text")).alias("words"))
     index = keep(_index(texts, _windows(benchmark, window_words)), "benchmark-index")
@@ -46,19 +51,25 @@ def benchmark_hits(
     )
     counted = texts.select("id", "version", F.size("words").cast("long").alias("n_words"))
     return back_to_documents(counted, hits).select(
-        F.col("id").alias(id_column),
+        "id",
+        "version",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, *, max_hit_share: float = 0.0, **options) -> DataFrame:
-    """``docs`` less those of whose words more than ``max_hit_share`` repeat benchmark items."""
-    hits = benchmark_hits(docs, benchmark, **options)
-    name = options.get("id_column", "doc_id")
-    spoiled = hits.where(F.col("n_hit") > max_hit_share * F.col("n_words")).select(F.col(name).alias("spoiled_id"))
-    return docs.join(spoiled, docs[name].eqNullSafe(spoiled["spoiled_id"]), "left_anti")
+def without_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, max_hit_share: float = 0.0, window_words: int = 10, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``docs`` less those of whose words more than ``max_hit_share`` repeat benchmark items.
+
+    Each text is judged by itself, also where several share an id or have none.
+    """
+    hits = _hits(docs, benchmark, window_words, id_column, text_column)
+    spoiled = hits.where(F.col("n_hit") > max_hit_share * F.col("n_words")).select(F.col("id").alias("spoiled_id"), F.col("version").alias("spoiled_version"))
+    version = F.xxhash64(docs[text_column].cast("string"))
+    return docs.join(spoiled, docs[id_column].eqNullSafe(spoiled["spoiled_id"]) & (version == spoiled["spoiled_version"]), "left_anti")
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:

@@ -79,6 +79,20 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id, null ids last.
+
+    Texts that share an id, or have none, are told apart. Of rows that repeat both id and text one is
+    kept. Texts without words are alike only if their ids are too.
+    """
+    named = docs.withColumn("_version", F.xxhash64(F.col(id_column), F.col(text_column).cast("string")))
+    groups = near_duplicates(named, id_column="_version", text_column=text_column, **options).select("_version", "component_id")
+    ids = named.select("_version", F.col(id_column).alias("id")).distinct()
+    order = F.struct(F.col("id").isNull(), "id", "_version")
+    chosen = groups.join(ids, "_version").groupBy("component_id").agg(F.min_by("_version", order).alias("_version"))
+    return named.join(chosen.select("_version"), "_version", "left_semi").dropDuplicates(["_version"]).select(*docs.columns)
+
+
 def _chunks(percent: int) -> list[list[int]]:
     """Symbol positions of each chunk, so many chunks that one has at most a single difference."""
     differ = 1 - percent / 100
