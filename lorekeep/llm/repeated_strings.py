@@ -1,10 +1,9 @@
 """Exact repeats: every byte string of a given length that stands twice in the corpus, cut out.
 
-This is a radix sort of suffixes that stops at the length asked for. A pass sorts by a longer start
-of the suffixes than the one before, most significant digits first, and a suffix that is alone in
-its group leaves. What is still together after the last pass are exactly the repeated strings.
+Windows of the length asked for are grouped by hashes; no suffixes are sorted. A window that is alone
+in its group leaves. What is still together after the last pass are exactly the repeated strings.
 
-Not every suffix needs a row of its own. A window is looked up by the least hash among the grams in
+Not every window needs a row of its own. A window is looked up by the least hash among the grams in
 it, and neighbouring windows with the same one travel as a single run. Runs that agree in full are
 repeated as a whole. Only runs that share the gram but differ around it go on to the next pass,
 which has longer grams and so shorter runs; in the last one a gram is a whole window.
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from lorekeep.llm import bytetext
 from lorekeep.llm.tables import keep
 
-#: Share of the full length that each pass sorts by.
+#: Share of the full length that each pass groups by.
 DEPTHS = (0.5, 0.88, 1.0)
 
 _PIECE = ["id", "version", "at"]
