@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.decontamination import benchmark_hits
+from lorekeep.llm.divergence import source_divergence
 from lorekeep.llm.fuzzy_passages import fuzzy_passages
 from lorekeep.llm.languages import identify_languages, learn_languages
 from lorekeep.llm.licences import licence_mentions
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.perspectives import perspectives
 from lorekeep.llm.quality_rules import judged, learn_from_labels
+from lorekeep.llm.ranked_search import ranked_documents
 from lorekeep.llm.repeated_strings import without_repeated_strings
 from lorekeep.llm.secrets import secret_report
 from lorekeep.llm.source_mix import SourceMix
@@ -80,3 +82,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that stand in several documents, small changes allowed."""
     return fuzzy_passages(read(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and by which terms."""
+    return source_divergence(read(spark, data_dir, "documents"), min_docs=3, top_terms=200)

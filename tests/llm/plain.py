@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -118,3 +119,51 @@ def without_repeats(docs: list[tuple], length: int) -> dict:
         left = bytes(b for b, g in zip(body, gone) if not g)
         out[doc] = (len(body), sum(gone), spans, sha(left))
     return out
+
+
+def ranked(docs: list[tuple], items: list[tuple], k: int = 10) -> list[tuple]:
+    split = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    counted = [(doc, Counter(split.findall((text or "").translate(FOLD)))) for doc, text in docs]
+    n = sum(1 for _, c in counted if c)
+    length = sum(c.total() for _, c in counted)
+    holding = Counter(t for _, c in counted for t in c)
+    out = []
+    for item, text in items:
+        scores = []
+        for doc, c in counted:
+            damp = 100 - 75 + (75 * c.total() * n) // max(1, length)
+            score = 0
+            for term in split.findall((text or "").translate(FOLD)):
+                if c[term]:
+                    weight = math.floor(1000 * math.log((2 * n + 2) / (2 * holding[term] + 1)))
+                    score += weight * ((1_000_000_000 * c[term]) // (1000 * c[term] + 8 * damp))
+            if score > 0:
+                scores.append((-score, doc is None, doc or 0, doc))
+        out += [(item, rank, s[3], -s[0]) for rank, s in enumerate(sorted(scores)[:k], 1)]
+    return out
+
+
+def divergences(docs: list[tuple], min_docs: int = 3, top: int = 200) -> list[tuple]:
+    """``docs`` are (text, lang, source)."""
+    split = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    docs = [tuple(v or "" for v in d) for d in docs]
+    out = []
+    for lang in {d[1] for d in docs}:
+        counts, holding = defaultdict(Counter), Counter()
+        for text, _, source in (d for d in docs if d[1] == lang):
+            found = Counter(split.findall(text.translate(FOLD)))
+            counts[source].update(found)
+            holding.update(found.keys())
+        kept = [t for t, n in holding.items() if n >= min_docs]
+
+        def share(c):
+            total = sum(c[t] for t in kept)
+            return {t: 1 + 1_000_000_000 * (c[t] + 1) // (total + len(kept)) for t in kept}
+
+        shares, overall = {s: share(c) for s, c in counts.items()}, share(sum(counts.values(), Counter()))
+        for source, p in shares.items():
+            pairs = [(-sum((p[t] - q[t]) ** 2 // q[t] for t in kept), other.encode(), other) for other, q in shares.items() if other != source]
+            terms = [(-((p[t] - overall[t]) ** 2 // overall[t]), t.encode(), t) for t in kept if counts[source][t] and p[t] > overall[t]]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+                out += [(lang, source, part, item, -value, rank) for rank, (value, _, item) in enumerate(found, 1)]
+    return out
