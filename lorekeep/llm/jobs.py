@@ -10,6 +10,7 @@ from lorekeep.llm.divergence import source_divergence
 from lorekeep.llm.fuzzy_passages import fuzzy_passages
 from lorekeep.llm.languages import identify_languages, learn_languages
 from lorekeep.llm.licences import licence_mentions
+from lorekeep.llm.main_text import learn_main_text, main_text
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.perspectives import perspectives
 from lorekeep.llm.quality_rules import judged, learn_from_labels
@@ -92,3 +93,10 @@ def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's vocabulary is from the others of its language, and by which terms."""
     return source_divergence(read(spark, data_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page without menus, adverts, comments and the like."""
+    pages = read(spark, data_dir, "pages")
+    found = main_text(pages, learn_main_text(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
