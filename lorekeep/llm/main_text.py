@@ -124,11 +124,13 @@ def fit(pages: list[tuple[str, list[str]]], *, epochs: int = 8, batch: int = 64,
 def learn_main_text(pages: DataFrame, *, sampled_pages: int = 200, training_pages: int = 1500, html_column: str = "html") -> BlockModel:
     """Fit on ``training_pages`` labelled layouts that use sentences of at most ``sampled_pages`` pages.
 
-    The pages are chosen by the hashes of their html among those of at most ``SAMPLED_PAGE`` characters.
+    The pages are those of at most ``SAMPLED_PAGE`` characters with the smallest hashes of their html.
+    Only hashes are compared over all pages; copies of a page count once.
     """
     html = F.col(html_column).cast("string")
-    short = pages.where(F.length(html) <= SAMPLED_PAGE).select(html.alias("html"))
-    rows = short.orderBy(F.xxhash64("html"), "html").limit(sampled_pages).collect()
+    short = pages.where(F.length(html) <= SAMPLED_PAGE).select(html.alias("html"), F.xxhash64(html).alias("hash"))
+    last = short.select("hash").distinct().orderBy("hash").limit(sampled_pages).agg(F.max("hash")).first()[0]
+    rows = short.where(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash").collect() if last is not None else []
     sentences = [b.text for row in rows for b in read_blocks(row["html"]) if 4 <= b.text.count(" ") <= 80]
     layouts = LayoutMaker(list(dict.fromkeys(sentences)))
     return fit([layouts.page() for _ in range(training_pages)])
