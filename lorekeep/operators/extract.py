@@ -31,13 +31,13 @@ from pyspark.sql.types import (
 
 from lorekeep.operators.html_tree import (
     Node,
-    detach,
     elements,
     find,
     has_class,
     next_sibling,
     only_string,
     parse_html,
+    remove,
     text_of,
     to_html,
 )
@@ -62,7 +62,7 @@ PRUNED_TAGS = ("h3", "sup")
 
 @dataclass(frozen=True)
 class Field:
-    """A labelled field: the text node after the first ``label_tag`` whose string is ``label``."""
+    """A labelled field: the node after the first ``label_tag`` whose whole text is ``label``."""
 
     name: str
     label_tag: str
@@ -86,23 +86,33 @@ WIKI_FIELDS = (Field("components", "b", "Components", True, []),)
 # Rules over a parsed page.
 
 
-def links_in_containers(root: Node, tag: str, id_pattern: str) -> list[str]:
-    """hrefs of anchors inside every ``tag`` whose id matches ``id_pattern``; repeats kept."""
-    pattern = re.compile(id_pattern)
+def anchors_inside(root: Node, *containers: Callable[[Node], bool]) -> list[str]:
+    """hrefs of the anchors that lie inside an element passing the first test, within one passing
+    the second, and so on; each anchor once, in document order, however often containers nest."""
     out = []
-    for container in elements(root, tag):
-        cid = container.attrs.get("id")
-        if cid is None or not pattern.search(cid):
+    stack = [(child, 0) for child in reversed(root.children)]
+    while stack:
+        node, passed = stack.pop()
+        if node.kind != "element":
             continue
-        out.extend(a.attrs["href"] for a in elements(container, "a") if "href" in a.attrs)
+        if passed == len(containers):
+            if node.tag == "a" and "href" in node.attrs:
+                out.append(node.attrs["href"])
+        elif containers[passed](node):
+            passed += 1
+        stack.extend((child, passed) for child in reversed(node.children))
     return out
 
 
+def links_in_containers(root: Node, tag: str, id_pattern: str) -> list[str]:
+    """hrefs of anchors inside any ``tag`` whose id matches ``id_pattern``; equal links repeat."""
+    pattern = re.compile(id_pattern)
+    return anchors_inside(root, lambda e: e.tag == tag and pattern.search(e.attrs.get("id", "")) is not None)
+
+
 def prune(root: Node, tags=PRUNED_TAGS) -> Node:
     """Remove every element of the given tags, with its content."""
-    for tag in tags:
-        for element in list(elements(root, tag)):
-            detach(element)
+    remove(root, lambda e: e.tag in tags)
     return root
 
 
@@ -110,13 +120,7 @@ def table_links(root: Node) -> list[str]:
     """hrefs of anchors in td cells of tr rows of the first table's first tbody."""
     table = find(root, "table")
     body = find(table, "tbody") if table is not None else None
-    if body is None:
-        return []
-    out = []
-    for row in elements(body, "tr"):
-        for cell in elements(row, "td"):
-            out.extend(a.attrs["href"] for a in elements(cell, "a") if "href" in a.attrs)
-    return out
+    return [] if body is None else anchors_inside(body, lambda e: e.tag == "tr", lambda e: e.tag == "td")
 
 
 def first_links_of_items(root: Node, item_class: str) -> list[str]:
@@ -132,8 +136,8 @@ def first_links_of_items(root: Node, item_class: str) -> list[str]:
 
 
 def field_value(scope: Node, field: Field):
-    """Value of a labelled field in ``scope``: the one text node after the label, stripped."""
-    label = find(scope, field.label_tag, lambda e: only_string(e) == field.label)
+    """Value of a labelled field in ``scope``: the single text of the node after the label, stripped."""
+    label = find(scope, field.label_tag, lambda e: text_of(e) == field.label)
     if label is None:
         return field.default
     value = only_string(next_sibling(label))
@@ -145,7 +149,10 @@ def field_value(scope: Node, field: Field):
 
 def catalog_records(root: Node) -> list[tuple]:
     """``(block, name, levels, casting_time, components, spell_resistance, description)`` per
-    titled record block, ``block`` counting titled blocks from 0 in document order."""
+    record block with a heading, ``block`` counting those from 0 in document order.
+
+    The name is the text of the heading of class ``title``; None where the block has only others.
+    """
     pattern = re.compile(CATALOG_BLOCK)
     out = []
     for span in elements(root, "span"):
@@ -153,10 +160,8 @@ def catalog_records(root: Node) -> list[tuple]:
         if sid is None or not pattern.search(sid) or find(span, "h1") is None:
             continue
         title = find(span, "h1", lambda e: has_class(e, "title"))
-        if title is None:
-            continue
-        values = [field_value(span, f) for f in CATALOG_FIELDS]
-        out.append((len(out), text_of(title).strip(), *values))
+        name = None if title is None else text_of(title).strip()
+        out.append((len(out), name, *(field_value(span, f) for f in CATALOG_FIELDS)))
     return out
 
 
@@ -172,38 +177,23 @@ def prune_after_marker(root: Node) -> Node:
     if marker is None or marker.parent is None:
         return root
     siblings = marker.parent.children
-    at = next(i for i, s in enumerate(siblings) if s is marker)
-    for sibling in siblings[at + 1 :]:
-        if sibling.kind == "element" and sibling.tag == "p":
-            detach(sibling)
+    after = next(i for i, s in enumerate(siblings) if s is marker) + 1
+    marker.parent.children = siblings[:after] + [s for s in siblings[after:] if s.tag != "p"]
     return root
 
 
-def owner_record(root: Node) -> tuple | None:
-    """``(name, spells)`` of a creature page; None for a soft error page or a page without h1."""
-    if is_soft_error(root):
-        return None
+def owner_record(root: Node) -> tuple:
+    """``(name, spells)`` of a creature page: the text of its first h1 (None without one), and the
+    texts of its spell anchors before the section marker, the first of equal ones."""
     title = find(root, "h1")
-    if title is None:
-        return None
     prune_after_marker(root)
-    spells: list[str] = []
-    seen = set()
-    for anchor in elements(root, "a"):
-        if has_class(anchor, SPELL_ANCHOR_CLASS):
-            text = text_of(anchor)
-            if text not in seen:
-                seen.add(text)
-                spells.append(text)
-    return (text_of(title), spells)
-
-
-def wiki_record(root: Node) -> tuple | None:
-    """``(name, components)`` of a wiki spell page; None without an h1."""
-    title = find(root, "h1")
-    if title is None:
-        return None
-    return (text_of(title), field_value(root, WIKI_FIELDS[0]))
+    spells = dict.fromkeys(text_of(a) for a in elements(root, "a") if has_class(a, SPELL_ANCHOR_CLASS))
+    return (None if title is None else text_of(title), list(spells))
+
+
+def wiki_record(root: Node) -> tuple:
+    """``(name, components)`` of a wiki spell page; the name is None without an h1."""
+    return (page_title(root, strip=False), field_value(root, WIKI_FIELDS[0]))
 
 
 def list_links(root: Node, list_url: str) -> list[tuple[str, str]]:
@@ -262,19 +252,11 @@ def _catalog_rule(page: dict) -> list[tuple]:
 
 def _owner_rule(page: dict) -> list[tuple]:
     root = parse_html(page["html"])
-    if is_soft_error(root):
-        return [(True, None, None)]
-    record = owner_record(root)
-    return [] if record is None else [(False, *record)]
-
-
-def _owner_rule_every_page(page: dict) -> list[tuple]:
-    return _owner_rule(page) or [(False, None, None)]
+    return [(True, None, None)] if is_soft_error(root) else [(False, *owner_record(root))]
 
 
 def _wiki_rule(page: dict) -> list[tuple]:
-    record = wiki_record(parse_html(page["html"]))
-    return [] if record is None else [record]
+    return [wiki_record(parse_html(page["html"]))]
 
 
 def _list_rule(page: dict) -> list[tuple]:
@@ -319,13 +301,13 @@ def extract_catalog_records(pages: DataFrame, keys: list[str]) -> DataFrame:
     return map_pages(pages, keys, CATALOG_RECORD_FIELDS, _catalog_rule)
 
 
-def extract_owner_records(pages: DataFrame, keys: list[str], keep_all: bool = False) -> DataFrame:
-    """Keys plus ``soft_error, name, spells``: one row per page with a title or a soft error.
+def extract_owner_records(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys plus ``soft_error, name, spells``, one row per page.
 
-    With ``keep_all`` a page with neither still gives a row, with NULL name and spells.
+    A soft error has NULL name and spells; a page without a heading has a NULL name only.
     """
     fields = [StructField("soft_error", BooleanType()), StructField("name", StringType()), StructField("spells", STRINGS)]
-    return map_pages(pages, keys, fields, _owner_rule_every_page if keep_all else _owner_rule)
+    return map_pages(pages, keys, fields, _owner_rule)
 
 
 def extract_wiki_records(pages: DataFrame, keys: list[str]) -> DataFrame:
@@ -445,12 +427,7 @@ def anchor_texts(pages: DataFrame, anchor_class: str, keys: tuple[str, ...] = ("
     """``keys, texts``: texts of anchors of a class, first of equal texts kept, document order."""
 
     def rule(page):
-        texts: list[str] = []
-        for anchor in elements(parse_html(page["html"]), "a"):
-            if has_class(anchor, anchor_class):
-                text = text_of(anchor)
-                if text not in texts:
-                    texts.append(text)
-        return [(texts,)]
+        anchors = elements(parse_html(page["html"]), "a")
+        return [(list(dict.fromkeys(text_of(a) for a in anchors if has_class(a, anchor_class))),)]
 
     return map_pages(pages, list(keys), [StructField("texts", STRINGS)], rule)

@@ -7,24 +7,22 @@ Tree rules, chosen to read scraped pages the way a forgiving scraper does:
   an end tag with no open element of that name is ignored;
 - entities are decoded in text and attribute values;
 - comments and the text of ``script`` and ``style`` are kept as nodes but are not text;
-- a text run made only of ASCII white space becomes one newline (if it held one) or one space,
-  except inside ``pre`` and ``textarea``.
+- white space is text like any other and stays as it is.
+
+No step recurses, and none looks at a page more than once per rule, so deeply nested or very
+long pages cost no more than their size.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import escape
 from html.parser import HTMLParser
 
-# Elements that never hold content.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input keygen link menuitem meta param source track wbr "
-    "basefont bgsound command frame image isindex nextid spacer".split()
-)
+# Void elements of the HTML standard: they have no content and no end tag.
+VOID_ELEMENTS = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
-KEEP_WHITESPACE = frozenset(("pre", "textarea"))
-ASCII_WHITESPACE = " \n\t\f\r"
 
 
 class Node:
@@ -50,8 +48,14 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("root")
         self.stack = [self.root]
+        self.open: Counter[str] = Counter()
         self.pending: list[str] = []
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` of any kind; the base class raises on keywords it does not know."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def _flush(self) -> None:
         if not self.pending:
             return
@@ -61,8 +65,6 @@ class _Builder(HTMLParser):
         if parent.tag in RAW_TEXT_ELEMENTS:
             parent.append(Node("raw", data=text))
             return
-        if text.strip(ASCII_WHITESPACE) == "" and not any(n.tag in KEEP_WHITESPACE for n in self.stack):
-            text = "\n" if "\n" in text else " "
         parent.append(Node("text", data=text))
 
     def _element(self, tag: str, attrs) -> Node:
@@ -77,6 +79,7 @@ class _Builder(HTMLParser):
         self.stack[-1].append(element)
         if tag not in VOID_ELEMENTS:
             self.stack.append(element)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self._flush()
@@ -84,9 +87,10 @@ class _Builder(HTMLParser):
 
     def handle_endtag(self, tag):
         self._flush()
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        while self.open[tag]:
+            closed = self.stack.pop()
+            self.open[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
     def handle_data(self, data):
@@ -166,34 +170,35 @@ def has_class(element: Node, name: str) -> bool:
     return name in element.attrs.get("class", "").split()
 
 
-def detach(node: Node) -> None:
-    """Remove ``node`` (with its subtree) from its parent."""
-    if node.parent is not None:
-        node.parent.children = [c for c in node.parent.children if c is not node]
-        node.parent = None
+def remove(root: Node, unwanted: Callable[[Node], bool]) -> None:
+    """Remove every element under ``root`` that is ``unwanted``, with its content, in one pass."""
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        node.children = [c for c in node.children if c.kind != "element" or not unwanted(c)]
+        stack.extend(c for c in node.children if c.kind == "element")
 
 
 def to_html(node: Node) -> str:
     """Serialise a tree back to HTML text."""
     out: list[str] = []
-
-    def walk(n: Node) -> None:
-        if n.kind == "text":
-            out.append(escape(n.data, quote=False))
-        elif n.kind == "raw":
-            out.append(n.data)
-        elif n.kind == "comment":
-            out.append(f"<!--{n.data}-->")
-        elif n.kind == "element":
-            attrs = "".join(f' {k}="{escape(v)}"' for k, v in n.attrs.items())
-            out.append(f"<{n.tag}{attrs}>")
-            if n.tag not in VOID_ELEMENTS:
-                for c in n.children:
-                    walk(c)
-                out.append(f"</{n.tag}>")
+    stack: list[Node | str] = [node]
+    while stack:
+        current = stack.pop()
+        if isinstance(current, str):
+            out.append(current)
+        elif current.kind == "text":
+            out.append(escape(current.data, quote=False))
+        elif current.kind == "raw":
+            out.append(current.data)
+        elif current.kind == "comment":
+            out.append(f"<!--{current.data}-->")
         else:
-            for c in n.children:
-                walk(c)
-
-    walk(node)
+            if current.kind == "element":
+                attrs = "".join(f' {k}="{escape(v)}"' for k, v in current.attrs.items())
+                out.append(f"<{current.tag}{attrs}>")
+                if current.tag in VOID_ELEMENTS:
+                    continue
+                stack.append(f"</{current.tag}>")
+            stack.extend(reversed(current.children))
     return "".join(out)

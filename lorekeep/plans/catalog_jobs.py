@@ -42,7 +42,7 @@ def build_catalog_from_pages(spark: SparkSession, data_dir: str, out_dir: str |
         *[records[c] for c in _RECORD_COLUMNS], links["target"].alias("url")
     )
     write_json_array(catalog, out_dir)
-    return read_json_array(spark, out_dir, CATALOG, REQUIRED["spells"])
+    return read_json_array(spark, out_dir, CATALOG, ("url",))
 
 
 def wiki_catalog_scrape(spark: SparkSession, data_dir: str) -> DataFrame:

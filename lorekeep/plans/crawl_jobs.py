@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lorekeep.operators.crawl import follow, good_fetches, harvested_links, latest_good_fetches, target_of
 from lorekeep.operators.extract import (
     BESTIARY_LIST_PREFIX,
-    NOT_FOUND_ARTICLE_ID,
     extract_list_links,
     extract_owner_records,
     CATALOG_LIST_PREFIX,
@@ -18,7 +17,7 @@ from lorekeep.operators.extract import (
 )
 from lorekeep.session import fresh_path
 from lorekeep.sources.json_io import read_json_array, write_json_array
-from lorekeep.sources.schemas import OWNERS, REQUIRED
+from lorekeep.sources.schemas import OWNERS
 from lorekeep.sources.tables import read_table
 
 PAGE_TABLES = ("spell_pages", "creature_pages", "list_pages")
@@ -78,18 +77,16 @@ def build_owners_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
     records = extract_owner_records(pages, ["url"]).where(~F.col("soft_error"))
     owners = links.join(records, links["target"] == records["url"]).select(records["name"], records["spells"])
     write_json_array(owners, out_dir)
-    return read_json_array(spark, out_dir, OWNERS, REQUIRED["creatures"])
+    return read_json_array(spark, out_dir, OWNERS)
 
 
 def soft_error_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creature fetches that answered 200 but are the not-found page.
 
-    Only pages whose text mentions the marker id are parsed; the parse then rules out
-    mentions inside comments or scripts.
+    Pages are parsed before copies of a fetch are dropped, so only keys are shuffled.
     """
-    mentions = read_table(spark, data_dir, "creature_pages").where(F.col("html").contains(NOT_FOUND_ARTICLE_ID))
-    pages = good_fetches(mentions)
-    return flag_soft_errors(pages, ["url", "fetched_at"]).where("soft_error").select("url", "fetched_at")
+    pages = read_table(spark, data_dir, "creature_pages").where(F.col("status") == 200)
+    return flag_soft_errors(pages, ["url", "fetched_at"]).where("soft_error").select("url", "fetched_at").distinct()
 
 
 def pruned_creature_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

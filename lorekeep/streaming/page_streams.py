@@ -231,11 +231,11 @@ def run_latest_records(
 
     Pages are parsed before the shuffle (a stateless Arrow pass), so only compact records move
     to the per-url state, which holds the time of the newest fetch seen. A record is ``live``
-    unless its page is a soft not-found page or has no title.
+    unless its page is a soft not-found page.
     """
     fetches = _read_stream(spark, source, PAGE_FETCH, files_per_batch).where(F.col("status") == 200)
-    records = extract_owner_records(fetches, ["url", "fetched_at"], keep_all=True).select(
-        "url", "fetched_at", (~F.col("soft_error") & F.col("name").isNotNull()).alias("live"), "name", "spells"
+    records = extract_owner_records(fetches, ["url", "fetched_at"]).select(
+        "url", "fetched_at", (~F.col("soft_error")).alias("live"), "name", "spells"
     )
     latest = records.groupBy("url").applyInPandasWithState(
         _keep_latest, LATEST_RECORD, LATEST_STATE, "append", GroupStateTimeout.NoTimeout
