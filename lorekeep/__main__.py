@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
     args = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("lorekeep").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"lorekeep-{args.job}").getOrCreate()
     result = jobs()[args.job](spark, args.data_dir)
     if args.out:

@@ -27,6 +27,7 @@ from lorekeep.functions.predicates import (
 from lorekeep.functions.text import result_card
 from lorekeep.functions.tokens import catalog_tokens
 from lorekeep.operators.index import attach_owners, attach_owners_from_lists
+from lorekeep.operators.saved_searches import search_matches
 
 
 @dataclass(frozen=True)
@@ -68,32 +69,6 @@ class SearchCriteria:
             result = result & test
         return result
 
-    def facets_sql(self, lname: str, components: str, entries: str, tokens: str) -> str:
-        """The same conjunction as Spark SQL text over prepared column names.
-
-        Used when many searches are compiled at once: one parsed expression instead of one
-        Python-built expression tree per search.
-        """
-        tests: list[str] = []
-        if self.name_text:
-            tests.append(f"contains({lname}, lower({sql_string(self.name_text)}))")
-        if self.components:
-            covered = " OR ".join(f"contains(coalesce(x, ''), {sql_string(k)})" for k in self.components)
-            tests.append(f"forall(coalesce({components}, array()), x -> {covered})")
-        if self.classes:
-            bound = f" AND e.level <= {int(self.max_level)}" if self.max_level is not None else ""
-            qualifies = (
-                f"e -> e.tag IN ({', '.join(sql_string(c) for c in self.classes)})"
-                f" AND e.level >= {int(self.min_level)}{bound}"
-            )
-            if self.logic == "OR":
-                tests.append(f"exists({entries}, {qualifies})")
-            else:
-                tests.append(f"size(filter({entries}, {qualifies})) = {len(self.classes)}")
-        if self.keywords:
-            tests.append(f"exists({tokens}, t -> t IN ({', '.join(sql_string(k) for k in self.keywords)}))")
-        return " AND ".join(f"({t})" for t in tests) if tests else "true"
-
     def predicate(self) -> Column:
         """The search as one filter over the catalog's columns."""
         return self.facets(
@@ -104,11 +79,6 @@ class SearchCriteria:
         )
 
 
-def sql_string(text: str) -> str:
-    """A Spark SQL string literal holding ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def search(catalog: DataFrame, criteria: SearchCriteria) -> DataFrame:
     """Catalog rows passing the criteria; repeated rows repeat."""
     return catalog.where(criteria.predicate())
@@ -133,84 +103,14 @@ def with_card(hits: DataFrame) -> DataFrame:
     return hits.withColumn("card", result_card(F.col("name"), F.col("description"), F.col("creatures")))
 
 
-def criteria_from_saved(row) -> SearchCriteria | None:
-    """Criteria of a saved search row; ``None`` when its logic word is unknown (it matches nothing).
-
-    NULL name text counts as '', NULL lists as empty, NULL minimum level as 0 and NULL maximum
-    level as no bound; the logic word is compared without outer spaces and case, NULL being OR.
-    """
-    logic = row["class_logic"]
-    word = "OR" if logic is None else logic.strip(" ").upper()
-    if word not in ("AND", "OR"):
-        return None
-    return SearchCriteria(
-        name_text=row["name_text"] or "",
-        components=tuple(c for c in (row["components"] or ()) if c is not None),
-        classes=tuple(c for c in (row["classes"] or ()) if c is not None),
-        min_level=0 if row["min_level"] is None else int(row["min_level"]),
-        max_level=None if row["max_level"] is None else int(row["max_level"]),
-        logic=word,
-        keywords=tuple(k for k in (row["keywords"] or ()) if k is not None),
-    )
-
-
-# Saved searches are a fixed-size table of criteria; they are compiled into per-row tests in
-# groups of this many, one catalog pass per group.
-SEARCHES_PER_PASS = 256
-# Guard on the number of saved searches compiled on the driver.
-MAX_SAVED_SEARCHES = 100_000
-
-
 def batch_search(catalog: DataFrame, searches: DataFrame) -> DataFrame:
-    """``search_id, name, url`` for every saved search and every catalog row it passes.
-
-    The catalog is read once per group of ``SEARCHES_PER_PASS`` searches. Each pass prepares the
-    row's lowered name, parsed levels and the tokens that equal some saved keyword, then tests
-    every search of the group against the row and explodes the ids that pass. There is no join
-    and no shuffle: work is linear in catalog rows times searches, which is the output's bound.
-    """
-    columns = ["search_id", "name_text", "min_level", "max_level", "components", "classes", "class_logic", "keywords"]
-    rows = searches.select(*columns).limit(MAX_SAVED_SEARCHES + 1).collect()
-    if len(rows) > MAX_SAVED_SEARCHES:
-        raise ValueError(f"more than {MAX_SAVED_SEARCHES} saved searches")
-    compiled: list[tuple[int, SearchCriteria]] = []
-    for row in rows:
-        criteria = criteria_from_saved(row)
-        if criteria is not None:
-            compiled.append((int(row["search_id"]), criteria))
-    spark = catalog.sparkSession
-    if not compiled:
-        return spark.createDataFrame([], "search_id bigint, name string, url string")
-    all_keywords = sorted({k for _, c in compiled for k in c.keywords})
-    prepared = catalog.select(
-        "name",
-        "url",
-        "components",
-        lowered_name(F.col("name")).alias("_lname"),
-        parse_levels(F.col("levels")).alias("_entries"),
-        F.array_intersect(
-            catalog_tokens(), F.expr(f"CAST(array({', '.join(sql_string(k) for k in all_keywords)}) AS array<string>)")
-        ).alias("_kw"),
-    )
-    passes = []
-    for start in range(0, len(compiled), SEARCHES_PER_PASS):
-        group = compiled[start : start + SEARCHES_PER_PASS]
-        ids = ", ".join(
-            f"CASE WHEN {c.facets_sql('_lname', 'components', '_entries', '_kw')} THEN {i}L END"
-            for i, c in group
-        )
-        passes.append(
-            prepared.select(F.explode(F.expr(f"array_compact(array({ids}))")).alias("search_id"), "name", "url")
-        )
-    result = passes[0]
-    for more in passes[1:]:
-        result = result.unionByName(more)
-    return result.select(F.col("search_id").cast("long"), "name", "url")
+    """``search_id, name, url`` for every saved search and every catalog row it passes."""
+    return search_matches(catalog, searches, ["name", "url"])
 
 
 def hit_counts(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """``search_id, hits`` for every saved search, 0 included."""
-    counts = batch_search(catalog, searches).groupBy("search_id").agg(F.count(F.lit(1)).alias("hits"))
+    counts = search_matches(catalog, searches, []).groupBy("search_id").agg(F.count(F.lit(1)).alias("hits"))
     return searches.select("search_id").join(counts, "search_id", "left").select(
         "search_id", F.coalesce("hits", F.lit(0).cast("long")).alias("hits")
     )

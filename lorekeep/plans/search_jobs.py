@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,8 @@ from lorekeep.functions.predicates import (
 from lorekeep.functions.tokens import catalog_tokens, distinct_sorted_tokens
 from lorekeep.operators import search as sr
 from lorekeep.operators.positions import ranked_top, with_global_position
+from lorekeep.operators.sql_query import run_sql
+from lorekeep.reports import report_rows
 from lorekeep.sources.schemas import CATALOG_COLUMNS
 from lorekeep.sources.tables import read_table
 
@@ -95,20 +95,29 @@ def spell_search_preview(
     return ranked_top(hits, order, n).select("rank", "name", "url")
 
 
-VERBAL_ONLY_SQL_TEXT = """
-SELECT * FROM {view}
-WHERE size(components) = 1 AND components[0] = 'V'
-"""
+# Catalog records with exactly one component, the one given.
+ONLY_COMPONENT_QUERY = "SELECT * FROM spells WHERE size(components) = 1 AND components[0] = :code"
 
 
-def verbal_only_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog records whose only component is V, as SQL over a registered view.
+def catalog_sql(
+    spark: SparkSession, data_dir: str, text: str = ONLY_COMPONENT_QUERY, arguments: dict | None = None
+) -> DataFrame:
+    """A caller's own SQL query over ``spells`` and ``creatures``, with its number of rows reported.
 
-    The view gets a name of its own per call, so no view of the caller's session is replaced.
+    ``:name`` in the text stands for the value ``arguments["name"]``. Without a text the result is
+    the records whose only component is ``:code``, V unless told otherwise.
     """
-    view = f"catalog_{uuid.uuid4().hex[:12]}"
-    _spells(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(VERBAL_ONLY_SQL_TEXT.format(view=view))
+    if text == ONLY_COMPONENT_QUERY:
+        arguments = {"code": "V", **(arguments or {})}
+    tables = {name: read_table(spark, data_dir, name) for name in ("spells", "creatures")}
+    result = run_sql(spark, text, tables, arguments)
+    report_rows(result, "catalog_sql")
+    return result
+
+
+def verbal_only_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records whose only component is V, with their number reported."""
+    return catalog_sql(spark, data_dir, arguments={"code": "V"})
 
 
 def verbal_only_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +125,6 @@ def verbal_only_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spells(spark, data_dir).where(only_element(F.col("components"), "V"))
 
 
-def verbal_only_count(spark: SparkSession, data_dir: str) -> int:
-    """The number of catalog records whose only component is V."""
-    return verbal_only_spells(spark, data_dir).count()
-
-
 def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search against the whole catalog: ``search_id, name, url`` per hit."""
     return sr.batch_search(_spells(spark, data_dir), read_table(spark, data_dir, "searches"))

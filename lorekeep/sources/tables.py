@@ -14,8 +14,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (no inference, filters reach the scan)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one stored table with its declared schema; filters reach the scan.
+
+    Raises ``ValueError`` where the stored table lacks a declared column, which the reader alone
+    would fill with NULLs. Only a file footer is read for that.
+    """
+    path = table_path(data_dir, name)
+    require_columns(spark.read.parquet(path).columns, TABLES[name], name)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def require_columns(present: list[str], schema: StructType, what: str) -> None:
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"missing columns in {what}: {', '.join(missing)}")
 
 
 def require_present(column: Column, name: str) -> Column:
@@ -31,10 +43,7 @@ def bind(df: DataFrame, schema: StructType, required: tuple[str, ...] = ()) -> D
     Every field of ``schema`` must exist in ``df`` (else ``ValueError``) and is cast to its type;
     extra columns are kept after them. Fields in ``required`` fail the job when a row lacks them.
     """
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"missing columns: {', '.join(missing)}")
+    require_columns(df.columns, schema, "the frame")
     bound = []
     for field in schema.fields:
         column = F.col(field.name).cast(field.dataType)

@@ -34,6 +34,7 @@ CASES = [
     (sj.spell_search, sj.SPELL_SEARCH_SQL),
     (sj.spell_search_preview, sj.SPELL_SEARCH_PREVIEW_SQL),
     (sj.verbal_only_spells, sj.VERBAL_ONLY_SPELLS_SQL),
+    (sj.catalog_sql, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.verbal_only_frame, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.parsed_levels, sj.PARSED_LEVELS_SQL),
     (sj.spell_tokens, sj.SPELL_TOKENS_SQL),
@@ -75,4 +76,4 @@ def test_trace_matches_sql(spark, sf0001):
 
 
 def test_search_and_frame_agree_on_count(spark, sf001):
-    assert sj.verbal_only_count(spark, sf001) == sj.verbal_only_frame(spark, sf001).count()
+    assert sj.verbal_only_spells(spark, sf001).count() == sj.verbal_only_frame(spark, sf001).count()
