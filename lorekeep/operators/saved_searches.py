@@ -15,7 +15,7 @@ tasks while they are small and otherwise shuffles both sides, splitting keys tha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorekeep.functions.levels import parse_levels
@@ -26,13 +26,37 @@ from lorekeep.functions.tokens import catalog_tokens
 TEXT_KEY = 3
 
 
-def _strings(column: str) -> Column:
-    """The non-NULL elements of an array column; none for NULL."""
-    return F.filter(F.coalesce(F.col(column), F.array().cast("array<string>")), lambda x: x.isNotNull())
-
-
-def _keys(kind: str, values: Column) -> Column:
-    return F.transform(values, lambda v: F.concat(F.lit(kind), v))
+# The expressions below are fixed SQL text: one call each when the join is planned. Criteria never
+# become part of them.
+
+_LOGIC = "coalesce(upper(trim(class_logic)), 'OR')"
+_COMPARABLE = (
+    "search_id",
+    "lower(coalesce(name_text, '')) AS _s_text",
+    "filter(coalesce(components, array()), c -> c IS NOT NULL) AS _s_codes",
+    "array_distinct(transform(filter(coalesce(classes, array()), c -> c IS NOT NULL), c -> lower(c))) AS _s_classes",
+    f"{_LOGIC} = 'AND' AS _s_all",
+    "coalesce(min_level, 0) AS _s_min",
+    "max_level AS _s_max",
+    "array_distinct(filter(transform(coalesce(keywords, array()), k -> lower(k)), k -> k <> '')) AS _s_words",
+)
+_SEARCH_KEYS = f"""CASE
+  WHEN size(_s_words) > 0 THEN transform(_s_words, k -> concat('word ', k))
+  WHEN _s_text <> '' THEN array(concat('text ', substring(_s_text, 1, {TEXT_KEY})))
+  WHEN size(_s_classes) > 0 THEN transform(_s_classes, c -> concat('class ', c))
+  ELSE array('any') END"""
+_RUNS = ", ".join(f"substring(_name, at, {n})" for n in range(1, TEXT_KEY + 1))
+_RECORD_KEYS = f"""concat(
+  array('any'),
+  transform(array_distinct(_tokens), t -> concat('word ', t)),
+  transform(array_distinct(flatten(transform(sequence(1, greatest(length(_name), 1)), at -> array({_RUNS})))), r -> concat('text ', r)),
+  transform(array_distinct(_entries.tag), c -> concat('class ', c)))"""
+_QUALIFYING = """size(filter(_entries, e -> array_contains(_s_classes, e.tag) AND e.level >= _s_min
+  AND (_s_max IS NULL OR e.level <= _s_max)))"""
+# The criteria other than keywords, which the key itself has matched.
+_PASSES = f"""contains(_name, _s_text)
+  AND (size(_s_codes) = 0 OR forall(_components, c -> exists(_s_codes, code -> contains(coalesce(c, ''), code))))
+  AND (size(_s_classes) = 0 OR CASE WHEN _s_all THEN {_QUALIFYING} = size(_s_classes) ELSE {_QUALIFYING} > 0 END)"""
 
 
 def filed_searches(searches: DataFrame) -> DataFrame:
@@ -41,55 +65,8 @@ def filed_searches(searches: DataFrame) -> DataFrame:
     The logic word is compared without outer spaces and case, NULL being OR; a search with another
     word is left out, as it matches nothing.
     """
-    logic = F.coalesce(F.upper(F.trim("class_logic")), F.lit("OR"))
-    criteria = searches.where(logic.isin("AND", "OR")).select(
-        "search_id",
-        F.lower(F.coalesce("name_text", F.lit(""))).alias("_s_text"),
-        _strings("components").alias("_s_codes"),
-        F.array_distinct(F.transform(_strings("classes"), F.lower)).alias("_s_classes"),
-        (logic == "AND").alias("_s_all"),
-        F.coalesce("min_level", F.lit(0)).alias("_s_min"),
-        F.col("max_level").alias("_s_max"),
-        F.array_distinct(F.filter(F.transform(_strings("keywords"), F.lower), lambda k: k != "")).alias("_s_words"),
-    )
-    keys = (
-        F.when(F.size("_s_words") > 0, _keys("word ", F.col("_s_words")))
-        .when(F.col("_s_text") != "", _keys("text ", F.array(F.substring("_s_text", 1, TEXT_KEY))))
-        .when(F.size("_s_classes") > 0, _keys("class ", F.col("_s_classes")))
-        .otherwise(F.array(F.lit("any")))
-    )
-    return criteria.withColumn("_key", F.explode(keys)).drop("_s_words")
-
-
-def record_keys() -> Column:
-    """Every key under which a search that the record passes can be filed."""
-    name = lowered_name(F.col("name"))
-    runs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))),
-        lambda at: F.array(*[F.substring(name, at, F.lit(n)) for n in range(1, TEXT_KEY + 1)]),
-    ))
-    return F.concat(
-        F.array(F.lit("any")),
-        _keys("word ", F.array_distinct(catalog_tokens())),
-        _keys("text ", F.array_distinct(runs)),
-        _keys("class ", F.array_distinct(F.transform(parse_levels(F.col("levels")), lambda e: e["tag"]))),
-    )
-
-
-def _passes() -> Column:
-    """The criteria other than keywords, which the key itself has matched."""
-
-    def qualifies(entry: Column) -> Column:
-        in_range = (entry["level"] >= F.col("_s_min")) & (F.col("_s_max").isNull() | (entry["level"] <= F.col("_s_max")))
-        return F.array_contains("_s_classes", entry["tag"]) & in_range
-
-    entries = F.size(F.filter("_entries", qualifies))
-    codes = F.forall("_components", lambda c: F.exists("_s_codes", lambda code: F.coalesce(c, F.lit("")).contains(code)))
-    return (
-        F.col("_name").contains(F.col("_s_text"))
-        & ((F.size("_s_codes") == 0) | codes)
-        & ((F.size("_s_classes") == 0) | F.when(F.col("_s_all"), entries == F.size("_s_classes")).otherwise(entries > 0))
-    )
+    criteria = searches.where(f"{_LOGIC} IN ('AND', 'OR')").selectExpr(*_COMPARABLE)
+    return criteria.withColumn("_key", F.explode(F.expr(_SEARCH_KEYS))).drop("_s_words")
 
 
 def search_matches(records: DataFrame, searches: DataFrame, columns: list[str]) -> DataFrame:
@@ -97,16 +74,17 @@ def search_matches(records: DataFrame, searches: DataFrame, columns: list[str])
 
     ``records`` has the columns of the catalog, and may have more; a repeated record repeats.
     """
-    # Prepared once per record, before the record is repeated for each of its keys.
+    # Prepared once per record, before the record is repeated for each key it can be found under.
     prepared = records.select(
         *columns,
         F.monotonically_increasing_id().alias("_row"),
         lowered_name(F.col("name")).alias("_name"),
         F.coalesce("components", F.array().cast("array<string>")).alias("_components"),
         parse_levels(F.col("levels")).alias("_entries"),
-        record_keys().alias("_keys"),
+        catalog_tokens().alias("_tokens"),
     )
-    rows = prepared.withColumn("_key", F.explode("_keys")).drop("_keys")
-    found = rows.join(filed_searches(searches), "_key").where(_passes())
+    keyed = prepared.withColumn("_keys", F.expr(_RECORD_KEYS)).drop("_tokens")
+    rows = keyed.withColumn("_key", F.explode("_keys")).drop("_keys")
+    found = rows.join(filed_searches(searches), "_key").where(_PASSES)
     # A record found under several keys of one search is one match.
     return found.select("search_id", "_row", *columns).dropDuplicates(["search_id", "_row"]).drop("_row")

@@ -24,6 +24,26 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names in the footer of the first Parquet file at ``path``; None when it holds no file.
+
+    The driver reads that one footer itself, where schema inference would start a Spark job.
+    """
+    fs, hpath = _fs(spark, path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        found = files.next().getPath()
+        if found.getName().endswith(".parquet"):
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(found, conf))
+            try:
+                names = [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+            finally:
+                reader.close()
+            return names
+    return None
+
+
 def complete_attempts(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
     """For a folder of ``key=<n>/attempt=<id>`` outputs, the first complete attempt of each n.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lorekeep.sources.schemas import TABLES
+from lorekeep.sources.storage import parquet_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,10 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema; filters reach the scan.
 
     Raises ``ValueError`` where the stored table lacks a declared column, which the reader alone
-    would fill with NULLs. Only a file footer is read for that.
+    would fill with NULLs.
     """
     path = table_path(data_dir, name)
-    require_columns(spark.read.parquet(path).columns, TABLES[name], name)
+    stored = parquet_columns(spark, path)
+    if stored is not None:
+        require_columns(stored, TABLES[name], name)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
