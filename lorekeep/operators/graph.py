@@ -9,26 +9,54 @@ Execution: edges are reduced once to distinct ``(src, dst)`` with a weight ``cou
 plus one zero-weight self row per node that carries the node's previous rank, and materialised.
 A round is then one join of the rank vector with these rows and one aggregation per target:
 every node receives (at least its self row), so the aggregation alone yields the whole new
-vector and each node's change, and the plan never refers to a round twice. Sources with a very
-large out-degree are split over several salted join keys, so one hub never lands in a single
-task. Rounds run in blocks of ``save_every``; each block is written to ``state_dir`` in one job,
-and a rerun resumes after the last complete block.
+vector and each node's change, and the plan never refers to a round twice. The rows are stored
+partitioned and sorted by the key they are joined on, so a round moves ranks, never edges. Sources
+are split over salted join keys by their out-degree, so one hub never lands in a single task.
+Rounds run in blocks of ``save_every``; each block is written in one job, and a rerun resumes after
+the last complete block. Saved ranks lie in a folder named for the graph and the damping they
+belong to, so a changed graph starts anew.
+
+``crawl_depth`` searches the same stored edges breadth first.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.operators.crawl import parse_partitions
 from lorekeep.session import ensure_checkpoint_dir
 from lorekeep.sources import storage
 
-# Out-degree (distinct targets) from which a source's edges are spread over salted join keys.
-HOT_SOURCE_DEGREE = 100_000
-# Number of salted keys a hot source is spread over.
-HOT_SOURCE_SALTS = 32
+# Distinct targets of a source that share one join key; a source has as many keys as it needs.
+TARGETS_PER_KEY = 50_000
+# Levels of a breadth-first search that one job takes from a frontier of at most this many nodes.
+SMALL_FRONTIER = 10_000
+LEVELS_AT_ONCE = 4
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the jobs started inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` checkpointed, partitioned and sorted by ``keys``; joins on them need not move it again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # Adaptive execution could merge partitions, and their layout would no longer be known.
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return df.repartition(parse_partitions(df), *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
 def adjacency_edges(df: DataFrame, src: str, links: str) -> DataFrame:
@@ -46,15 +74,13 @@ def link_edges(links: DataFrame) -> DataFrame:
 def weighted_edges(edges: DataFrame, extra_nodes: DataFrame | None = None) -> DataFrame:
     """Rows a round joins with the rank vector: ``src, dst, w, salt, dst_salts, self``.
 
-    One row per distinct edge with ``w = multiplicity / out-degree`` and a salt (spread for hot
-    sources), and one self row per node (``w = 0``, ``self`` true) carrying the node's own rank
+    One row per distinct edge with ``w = multiplicity / out-degree`` and a salt (one for each
+    ``TARGETS_PER_KEY`` targets), and one self row per node (``w = 0``, ``self`` true) carrying the node's own rank
     to its aggregation. ``dst_salts`` is the number of salts the target uses when it sends.
     """
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     per_source = counted.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("targets"))
-    per_source = per_source.withColumn(
-        "salts", F.when(F.col("targets") >= HOT_SOURCE_DEGREE, F.lit(HOT_SOURCE_SALTS)).otherwise(F.lit(1))
-    )
+    per_source = per_source.withColumn("salts", F.ceil(F.col("targets") / TARGETS_PER_KEY).cast("int"))
     salts = per_source.select(F.col("src").alias("node"), "salts")
     linked = counted.join(per_source, "src").select(
         "src", "dst", (F.col("n") / F.col("out")).alias("w"), F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt")
@@ -109,33 +135,6 @@ def rank_step(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFram
     )
 
 
-def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``src, dst, share``: each edge carries its source's rank divided by the source's out-degree."""
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    joined = edges.join(out, "src").join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-    return joined.select("src", "dst", (F.col("rank") / F.col("_out")).alias("share"))
-
-
-def damped_sum(shares: DataFrame, damping: float = 0.8) -> DataFrame:
-    """``node, rank``: per target, ``(1 - d) + d * sum(share)``."""
-    summed = shares.groupBy("dst").agg(F.sum("share").alias("_in"))
-    return summed.select(F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"))
-
-
-def unreached(ranks: DataFrame, received: DataFrame, damping: float = 0.8) -> DataFrame:
-    """``node, rank``: ranked nodes that received nothing, reset to ``1 - d``."""
-    return ranks.join(received, "node", "left_anti").select("node", F.lit(1.0 - damping).alias("rank"))
-
-
-def next_ranks(edges: DataFrame, ranks: DataFrame, damping: float = 0.8) -> DataFrame:
-    """One round from its parts: damped sums of contributions, plus unreached nodes at ``1 - d``.
-
-    ``rank_step`` computes the same round fused into one join and one aggregation.
-    """
-    received = damped_sum(contributions(edges, ranks), damping)
-    return received.unionByName(unreached(ranks, received, damping))
-
-
 def _complete_blocks(spark, state_dir: str) -> dict[int, str]:
     """Last round of each complete block → the folder holding it."""
     return storage.complete_attempts(spark, state_dir, "block")
@@ -165,6 +164,21 @@ def _round(spark, state_dir: str, i: int) -> DataFrame:
     raise FileNotFoundError(f"round {i} is not stored under {state_dir}")
 
 
+class RankRun(NamedTuple):
+    """Where the rank vectors of a run are stored, and its last round."""
+
+    folder: str
+    last: int
+
+
+def _fingerprint(weighted: DataFrame) -> str:
+    """A name for the graph, from its weighted edges in any order."""
+    row = weighted.select(F.xxhash64("src", "dst", "w", "self").alias("h")).agg(
+        F.count("h").alias("rows"), F.bit_xor("h").alias("either"), F.sum(F.col("h").cast("decimal(38,0)")).alias("total")
+    ).first()
+    return f"{row['rows']}-{(row['either'] or 0) & (2**64 - 1):x}-{int(row['total'] or 0) % 2**64:x}"
+
+
 def pagerank_rounds(
     edges: DataFrame,
     state_dir: str,
@@ -174,53 +188,43 @@ def pagerank_rounds(
     save_every: int = 5,
     tolerance: float | None = None,
     keep_every_round: bool = False,
-) -> int:
-    """Run PageRank in blocks of ``save_every`` rounds under ``state_dir``; return the last round.
+) -> RankRun:
+    """Run PageRank in blocks of ``save_every`` rounds; return the folder and the last round.
 
-    Each block is one job writing ``state_dir/block=<last>/attempt=<run>/iteration=<i>``: the block's last
+    Each block is one job writing ``block=<last>/attempt=<run>/iteration=<i>``: the block's last
     round, or every round of it when ``keep_every_round`` or ``tolerance`` is set (earlier
     rounds are then reused inside the job, not recomputed). With ``tolerance`` the run ends at
-    the first round whose largest change is at most ``tolerance``. A rerun on the same
-    ``state_dir`` resumes after the last complete block; nothing already written is replaced.
+    the first round whose largest change is at most ``tolerance``.
+
+    A rerun on the same ``state_dir`` goes on from the latest stored round that it can use: one of
+    the same edges, nodes and damping, and not beyond ``iterations``. Nothing written is replaced.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    weighted = weighted_edges(edges, nodes).checkpoint(eager=True)
-    node_salts = weighted.where("self").select(F.col("src").alias("node"), F.col("dst_salts").alias("salts"))
+    weighted = stored_by_key(weighted_edges(edges, nodes), "src", "salt")
     every_round = keep_every_round or tolerance is not None
+    folder = f"{state_dir}/graph={_fingerprint(weighted)}/damping={damping!r}/{'every-round' if every_round else 'last-rounds'}"
     run = uuid.uuid4().hex[:12]
-
-    def first_settled(path: str) -> int | None:
-        if not any(name.startswith("iteration=") for name in storage.children(spark, path)):
-            return int(path.split("block=", 1)[1].split("/", 1)[0])
-        stored = spark.read.parquet(path)
-        largest = stored.groupBy("iteration").agg(F.max("change").alias("m")).collect()
-        settled = sorted(int(r["iteration"]) for r in largest if r["m"] is None or r["m"] <= tolerance)
-        return settled[0] if settled else None
-
-    blocks = _complete_blocks(spark, state_dir)
-    start = max(blocks) if blocks else 0
-    if start and tolerance is not None:
-        for last in sorted(blocks):
-            found = first_settled(blocks[last])
-            if found is not None:
-                return found
+    usable = {last: path for last, path in _complete_blocks(spark, folder).items() if last <= iterations}
+    if tolerance is not None:
+        for last in sorted(usable):
+            settled = _settled_round(spark, usable[last], last, tolerance)
+            if settled is not None:
+                return RankRun(folder, settled)
+    start = max(usable, default=0)
     if start:
-        ranks = _round(spark, state_dir, start).select("node", "rank", "salts")
+        ranks = _round(spark, folder, start).select("node", "rank", "salts")
     else:
-        ranks = node_salts.select("node", F.lit(1.0).alias("rank"), "salts")
+        ranks = weighted.where("self").select(F.col("src").alias("node"), F.lit(1.0).alias("rank"), F.col("dst_salts").alias("salts"))
     while start < iterations:
         last = min(start + save_every, iterations)
         kept = []
         for i in range(start + 1, last + 1):
-            step = rank_step(weighted, ranks, damping)
+            ranks = rank_step(weighted, ranks, damping)
             if every_round or i == last:
-                kept.append(step.select("node", "rank", "change", "salts", F.lit(i).alias("iteration")))
-            ranks = step
+                kept.append(ranks.select("node", "rank", "change", "salts", F.lit(i).alias("iteration")))
         block = kept[0]
         for more in kept[1:]:
             block = block.unionByName(more)
-        path = f"{state_dir}/block={last}/attempt={run}"
         watch = None
         if tolerance is not None:
             # The largest change of each round is gathered while the block is written.
@@ -228,15 +232,23 @@ def pagerank_rounds(
             block = block.observe(
                 watch, *[F.max(F.when(F.col("iteration") == i, F.col("change"))).alias(str(i)) for i in range(start + 1, last + 1)]
             )
-        block.write.mode("error").partitionBy("iteration").parquet(path)
+        block.write.mode("error").partitionBy("iteration").parquet(f"{folder}/block={last}/attempt={run}")
         if watch is not None:
             largest = watch.get
             for i in range(start + 1, last + 1):
                 if largest[str(i)] is None or largest[str(i)] <= tolerance:
-                    return i
-        ranks = _round(spark, state_dir, last).select("node", "rank", "salts")
+                    return RankRun(folder, i)
+        ranks = _round(spark, folder, last).select("node", "rank", "salts")
         start = last
-    return iterations
+    return RankRun(folder, iterations)
+
+
+def _settled_round(spark: SparkSession, block: str, last: int, tolerance: float) -> int | None:
+    """The first stored round of ``block`` in which no rank changed by more than ``tolerance``."""
+    if not any(name.startswith("iteration=") for name in storage.children(spark, block)):
+        return last
+    largest = spark.read.parquet(block).groupBy("iteration").agg(F.max("change").alias("m")).collect()
+    return min((int(r["iteration"]) for r in largest if r["m"] is None or r["m"] <= tolerance), default=None)
 
 
 def pagerank(
@@ -248,8 +260,8 @@ def pagerank(
     save_every: int = 5,
 ) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds."""
-    last = pagerank_rounds(edges, state_dir, nodes, iterations, damping, save_every)
-    return _round(edges.sparkSession, state_dir, last).select("node", "rank")
+    run = pagerank_rounds(edges, state_dir, nodes, iterations, damping, save_every)
+    return _round(edges.sparkSession, run.folder, run.last).select("node", "rank")
 
 
 def pagerank_trace(
@@ -257,12 +269,17 @@ def pagerank_trace(
 ) -> DataFrame:
     """``iteration, node, rank`` for every round from 1 to ``iterations``."""
     spark = edges.sparkSession
-    pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
-    blocks = list(_complete_blocks(spark, state_dir).values())
-    if not _saved_rounds(spark, state_dir):
+    run = pagerank_rounds(edges, state_dir, None, iterations, damping, keep_every_round=True)
+    # Runs of different lengths may have stored a round twice; one copy of each is read.
+    paths = {}
+    for block in _complete_blocks(spark, run.folder).values():
+        for name in storage.children(spark, block):
+            if name.startswith("iteration=") and int(name.split("=", 1)[1]) <= iterations:
+                paths[name] = f"{block}/{name}"
+    if not paths:
         return spark.createDataFrame([], "iteration int, node string, rank double")
-    rounds = spark.read.option("basePath", state_dir).parquet(*blocks)
-    return rounds.where(F.col("iteration") <= iterations).select(F.col("iteration").cast("int"), "node", "rank")
+    rounds = spark.read.option("basePath", run.folder).parquet(*paths.values())
+    return rounds.select(F.col("iteration").cast("int"), "node", "rank")
 
 
 def pagerank_converged(
@@ -273,7 +290,49 @@ def pagerank_converged(
     damping: float = 0.8,
 ) -> DataFrame:
     """``node, rank, rounds``: rounds run until the largest change is at most ``tolerance``."""
-    last = pagerank_rounds(edges, state_dir, None, max_iterations, damping, tolerance=tolerance)
-    return _round(edges.sparkSession, state_dir, last).select(
-        "node", "rank", F.lit(last).cast("int").alias("rounds")
+    run = pagerank_rounds(edges, state_dir, None, max_iterations, damping, tolerance=tolerance)
+    return _round(edges.sparkSession, run.folder, run.last).select(
+        "node", "rank", F.lit(run.last).cast("int").alias("rounds")
     )
+
+
+REACHED = "node string, depth int, salts int"
+
+
+def crawl_depth(edges: DataFrame, start: str, state_dir: str) -> DataFrame:
+    """``node, depth``: the fewest edges from ``start`` to every node, NULL where no path leads.
+
+    Breadth first: each job expands the frontier, drops nodes reached before and writes the new
+    ones with their depth to ``state_dir``, until nothing new is found. While the frontier is small
+    a job takes several levels at once, so long thin chains need few jobs. There is no depth limit.
+    """
+    spark = edges.sparkSession
+    weighted = stored_by_key(weighted_edges(edges, spark.createDataFrame([(start,)], "node string")), "src", "salt")
+    links = weighted.where("NOT self").select("src", "salt", "dst", "dst_salts")
+    nodes = weighted.where("self").select(F.col("src").alias("node"), F.col("dst_salts").alias("salts"))
+    steps, depth, levels = [f"{state_dir}/step=0"], 0, LEVELS_AT_ONCE
+    nodes.where(F.col("node") == start).select("node", F.lit(0).alias("depth"), "salts").write.mode("error").parquet(steps[0])
+    while True:
+        reached = spark.read.schema(REACHED).parquet(*steps)
+        level = spark.read.schema(REACHED).parquet(steps[-1]).where(F.col("depth") == depth)
+        found = None
+        for _ in range(levels):
+            sender = level.selectExpr("node AS src", "explode(sequence(0, salts - 1)) AS salt", "depth")
+            level = links.join(sender, ["src", "salt"]).groupBy("dst").agg(
+                F.expr("min(depth) + 1 AS depth"), F.max("dst_salts").alias("salts")
+            ).withColumnRenamed("dst", "node")
+            found = level if found is None else found.unionByName(level)
+        nearest = found.groupBy("node").agg(F.min("depth").alias("depth"), F.max("salts").alias("salts"))
+        depth += levels
+        seen = Observation(f"depth_{depth}")
+        new = nearest.join(reached, "node", "left_anti").observe(seen, F.count_if(F.col("depth") == depth).alias("frontier"))
+        steps.append(f"{state_dir}/step={len(steps)}")
+        # Looking for runtime filters takes exponential time on joins of joins, and finds none here.
+        with _setting(spark, "spark.sql.optimizer.runtime.bloomFilter.enabled", "false"):
+            new.write.mode("error").parquet(steps[-1])
+        frontier = seen.get["frontier"]
+        if not frontier:
+            break
+        levels = LEVELS_AT_ONCE if frontier <= SMALL_FRONTIER else 1
+    reached = spark.read.schema(REACHED).parquet(*steps).select("node", "depth")
+    return nodes.select("node").join(reached, "node", "left")

@@ -50,6 +50,7 @@ CASES = [
     (crj.latest_page_fetches, crj.LATEST_PAGE_FETCHES_SQL),
     (gj.site_pagerank, gj.SITE_PAGERANK_SQL),
     (gj.creature_graph_pagerank, gj.CREATURE_PAGERANK_SQL),
+    (gj.site_crawl_depth, gj.SITE_CRAWL_DEPTH_SQL),
     (gj.site_graph_summary, gj.SITE_GRAPH_SUMMARY_SQL),
     (gj.top_linked_pages, gj.TOP_LINKED_PAGES_SQL),
     (gj.dead_link_targets, gj.DEAD_LINK_TARGETS_SQL),

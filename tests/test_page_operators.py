@@ -1,7 +1,4 @@
-from pyspark.sql import functions as F
-
 from lorekeep.operators import extract as x
-from lorekeep.operators import graph as g
 from tests.pages import BESTIARY_LIST, CATALOG_LIST, ITEM_PAGE, OWNER_PAGE, SOFT_ERROR_PAGE, WIKI_LIST
 
 
@@ -39,11 +36,3 @@ def test_labelled_fields(spark):
     row = x.labelled_fields(pages(spark, ITEM_PAGE)).first()
     assert list(row["levels"]) == ["wizard 5", "bard 4"]
     assert row["spell_resistance"] == "no" and row["description"] == "Wards a"
-
-
-def test_round_from_parts_equals_fused_round(spark, scratch):
-    edges = spark.createDataFrame([("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("D", "C"), ("D", "C")], "src string, dst string")
-    ranks = g.graph_nodes(edges).select("node", F.lit(1.0).alias("rank"))
-    parts = {r["node"]: r["rank"] for r in g.next_ranks(edges, ranks).collect()}
-    fused = {r["node"]: r["rank"] for r in g.pagerank(edges, scratch, iterations=1).collect()}
-    assert parts == fused

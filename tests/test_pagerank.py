@@ -54,8 +54,8 @@ def test_resume_gives_same_ranks(spark, scratch):
     edges = graph(spark, FIVE + [("F", ["A", "F"])])
     state = f"{scratch}/state"
     # A run stopped after round 7 has saved round 5; the rerun resumes there.
-    g.pagerank_rounds(edges, state, iterations=7)
-    assert g._saved_rounds(spark, state) == [5, 7]
+    run = g.pagerank_rounds(edges, state, iterations=7)
+    assert g._saved_rounds(spark, run.folder) == [5, 7]
     resumed = ranks_of(g.pagerank(edges, state, iterations=20))
     fresh = ranks_of(g.pagerank(edges, f"{scratch}/fresh", iterations=20))
     assert resumed == pytest.approx(fresh, abs=1e-12)
@@ -77,7 +77,47 @@ def test_until_converged_matches_brute_force(spark, scratch):
 def test_salted_hub_gives_same_ranks(spark, scratch, monkeypatch):
     adjacency = [("hub", [f"n{i}" for i in range(50)])] + [(f"n{i}", ["hub"]) for i in range(50)]
     plain = ranks_of(g.pagerank(graph(spark, adjacency), f"{scratch}/a", iterations=6))
-    monkeypatch.setattr(g, "HOT_SOURCE_DEGREE", 10)
+    monkeypatch.setattr(g, "TARGETS_PER_KEY", 10)
     salted = ranks_of(g.pagerank(graph(spark, adjacency), f"{scratch}/b", iterations=6))
     assert salted == pytest.approx(plain, abs=1e-12)
     assert sum(plain.values()) == pytest.approx(51.0)
+
+
+def test_saved_ranks_serve_only_what_they_belong_to(spark, scratch):
+    rounds = brute_force(FIVE, 12)
+    assert ranks_of(g.pagerank(graph(spark, FIVE), scratch, iterations=12)) == pytest.approx(rounds[11])
+    # Fewer rounds, every round, another damping and a changed graph, all on the same folder.
+    assert ranks_of(g.pagerank(graph(spark, FIVE), scratch, iterations=7)) == pytest.approx(rounds[6])
+    trace = g.pagerank_trace(graph(spark, FIVE), scratch, iterations=7)
+    assert trace.count() == 35 and ranks_of(trace.where("iteration = 6")) == pytest.approx(rounds[5])
+    assert g.pagerank_trace(graph(spark, FIVE), scratch, iterations=9).count() == 45
+    assert ranks_of(g.pagerank(graph(spark, FIVE), scratch, iterations=3, damping=0.5)) == pytest.approx(brute_force(FIVE, 3, 0.5)[2])
+    longer = FIVE + [("A", ["new"])]
+    assert ranks_of(g.pagerank(graph(spark, longer), scratch, iterations=7)) == pytest.approx(brute_force(longer, 7)[6])
+
+
+def test_rounds_do_not_move_edges(spark, monkeypatch):
+    monkeypatch.setattr(g, "TARGETS_PER_KEY", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weighted = g.stored_by_key(g.weighted_edges(graph(spark, FIVE)), "src", "salt")
+        ranks = weighted.where("self").select(F.col("src").alias("node"), F.lit(1.0).alias("rank"), F.col("dst_salts").alias("salts"))
+        plan = g.rank_step(weighted, ranks, 0.8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    edge_side = plan[plan.index("SortMergeJoin") :].split("Scan ExistingRDD")[0]
+    assert "Exchange" not in edge_side and "Sort [" not in edge_side
+
+
+def test_depth_of_a_long_chain_a_cycle_and_unreached_pages(spark, scratch):
+    chain = [(f"p{k}", f"p{k + 1}") for k in range(200)]
+    edges = chain + [("p0", "p0"), ("p0", "p1"), ("p3", "p1"), ("p50", "side"), ("x", "y"), ("y", "x"), ("x", "p9")]
+    rows = g.crawl_depth(spark.createDataFrame(edges, "src string, dst string"), "p0", f"{scratch}/a").collect()
+    depths = {r["node"]: r["depth"] for r in rows}
+    assert len(rows) == len(depths)
+    assert depths == {**{f"p{k}": k for k in range(201)}, "side": 51, "x": None, "y": None}
+
+
+def test_depth_from_an_unknown_page(spark, scratch):
+    rows = g.crawl_depth(graph(spark, FIVE), "nowhere", scratch).collect()
+    assert {r["node"]: r["depth"] for r in rows} == {"nowhere": 0, **dict.fromkeys("ABCDE")}
