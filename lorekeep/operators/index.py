@@ -93,15 +93,33 @@ def attach_owners(hits: DataFrame, index: DataFrame) -> DataFrame:
     return joined.select(*[hits[c] for c in hits.columns], F.coalesce("_creatures", _no_names()).alias("creatures"))
 
 
-def attach_owners_from_lists(hits: DataFrame, owners: DataFrame) -> DataFrame:
+def attach_owners_from_lists(hits: DataFrame, owners: DataFrame, fold_case: bool = False) -> DataFrame:
     """``attach_owners`` with the index built only for the keys the hits need.
 
     Creature pairs are narrowed to the hits' lower-cased names before they are grouped, so a
-    selective search never aggregates the whole creature table.
+    selective search never aggregates the whole creature table. With ``fold_case`` the listed keys
+    are lower-cased too, so one that holds a capital finds its record.
     """
+    pairs = owner_spell_pairs(owners)
+    if fold_case:
+        pairs = pairs.select("name", F.lower("spell").alias("spell"))
     keys = hits.select(F.lower("name").alias("spell")).where(F.col("spell").isNotNull()).distinct()
-    needed = owner_spell_pairs(owners).join(keys, "spell", "left_semi")
-    return attach_owners(hits, invert_pairs(needed))
+    return attach_owners(hits, invert_pairs(pairs.join(keys, "spell", "left_semi")))
+
+
+def owners_of_hits(owners: DataFrame, hits: DataFrame) -> DataFrame:
+    """``name, spells`` for each creature row listing some hit: its distinct keys among the hits, sorted."""
+    rows = owners.select("name", "spells", F.monotonically_increasing_id().alias("_row"))
+    listed = rows.select("_row", "name", F.explode("spells").alias("spell"))
+    found = listed.join(catalog_keys(hits), F.col("spell") == F.col("key"), "left_semi")
+    return found.groupBy("_row", "name").agg(F.sort_array(F.collect_set("spell")).alias("spells")).drop("_row")
+
+
+def checked_index(index: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Index rows plus ``in_catalog``: whether the key is some lower-cased catalog name; NULL for the NULL key."""
+    joined = index.join(catalog_keys(catalog), F.col("spell") == F.col("key"), "left")
+    known = F.when(F.col("spell").isNotNull(), F.col("key").isNotNull())
+    return joined.select("spell", "creatures", known.alias("in_catalog"))
 
 
 def owner_counts(owners: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lorekeep.operators.catalog_history import record_changes
 from lorekeep.operators.crawl import follow, harvested_links, latest_good_fetches
 from lorekeep.operators.extract import (
     CATALOG_LIST_PREFIX,
@@ -65,6 +66,54 @@ def catalog_records_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_catalog_records(latest, ["url", "fetched_at"])
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records added, removed or altered between successive good fetches of each catalog page."""
+    pages = read_table(spark, data_dir, "spell_pages").where((F.col("status") == 200) & F.col("url").startswith(CATALOG_SITE))
+    return record_changes(pages, extract_catalog_records(pages, ["url", "fetched_at"]))
+
+
+def consolidate(catalog: DataFrame) -> DataFrame:
+    """``name_key`` and the columns of one whole record for each name, ignoring case and outer white space.
+
+    The record is one with the fewest NULLs; among those the choice depends on their content alone,
+    so the order and repetition of rows change nothing.
+    """
+    nulls = sum((F.col(c).isNull().cast("int") for c in CATALOG_COLUMNS), F.lit(0))
+    record = F.struct(*CATALOG_COLUMNS)
+    ranked = F.struct(nulls.alias("nulls"), F.xxhash64(record).alias("hash"), record.alias("record"))
+    best = catalog.groupBy(F.lower(trim_outer(F.col("name"))).alias("name_key")).agg(F.min(ranked).alias("best"))
+    return best.select("name_key", "best.record.*")
+
+
+def consolidated_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog with one record per name, stored as Parquet so that names can serve as keys."""
+    out_dir = out_dir or fresh_path(spark, "consolidated_catalog")
+    result = consolidate(read_table(spark, data_dir, "spells"))
+    result.write.mode("error").parquet(out_dir)
+    return spark.read.schema(result.schema).parquet(out_dir)
+
+
+def compare_catalog_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell name found on the catalog site or the wiki, with the components each gives it.
+
+    A site's components are the distinct elements over all its records of the name, sorted; NULL
+    where it has none. ``agree`` tells whether both sites give the same.
+    """
+    list_pages, spell_pages = read_table(spark, data_dir, "list_pages"), read_table(spark, data_dir, "spell_pages")
+    found = []
+    for site, prefix, extract in (("catalog", CATALOG_LIST_PREFIX, extract_catalog_records), ("wiki", WIKI_LIST_PREFIX, extract_wiki_records)):
+        records = extract(follow(harvested_links(list_pages, prefix), spell_pages), ["url"]).where(F.col("name").isNotNull())
+        key = F.lower(trim_outer(F.col("name")))
+        found.append(records.select(F.lit(site).alias("site"), key.alias("name_key"), F.explode_outer("components").alias("component")))
+
+    def components(site: str):
+        here = F.col("site") == site
+        return F.when(F.max(here), F.array_sort(F.collect_set(F.when(here, F.col("component"))))).alias(f"{site}_components")
+
+    both = found[0].unionByName(found[1]).groupBy("name_key").agg(components("catalog"), components("wiki"))
+    return both.withColumn("agree", F.col("catalog_components") == F.col("wiki_components"))
+
+
 def refresh_catalog(spark: SparkSession, table_dir: str, spell_pages: DataFrame) -> DataFrame:
     """Upsert the stored catalog at ``table_dir`` with records of each catalog page's latest good
     fetch: a page's records replace every stored row with its url; other rows stay.

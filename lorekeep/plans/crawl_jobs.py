@@ -15,9 +15,12 @@ from lorekeep.operators.extract import (
     page_titles as extract_titles,
     pruned_pages,
 )
+from lorekeep.operators.index import checked_index, spell_index
+from lorekeep.plans.catalog_jobs import build_catalog_from_pages
+from lorekeep.reports import report_rows
 from lorekeep.session import fresh_path
-from lorekeep.sources.json_io import read_json_array, write_json_array
-from lorekeep.sources.schemas import OWNERS
+from lorekeep.sources.json_io import read_json_array, read_json_lines, write_json_array, write_json_lines
+from lorekeep.sources.schemas import INDEX, OWNERS
 from lorekeep.sources.tables import read_table
 
 PAGE_TABLES = ("spell_pages", "creature_pages", "list_pages")
@@ -80,6 +83,22 @@ def build_owners_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_json_array(spark, out_dir, OWNERS)
 
 
+def crawl_to_checked_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From crawled pages to the spell index, each key checked against the catalog of the same crawl.
+
+    Stores every stage under ``out_dir``: ``catalog``, ``creatures``, ``index`` and, for the keys that
+    name no catalog record, ``unmatched`` with their creatures, whose number is reported too.
+    """
+    out_dir = out_dir or fresh_path(spark, "checked_index")
+    catalog = build_catalog_from_pages(spark, data_dir, f"{out_dir}/catalog")
+    owners = build_owners_from_pages(spark, data_dir, f"{out_dir}/creatures")
+    write_json_lines(spell_index(owners), f"{out_dir}/index")
+    checked = checked_index(read_json_lines(spark, f"{out_dir}/index", INDEX), catalog)
+    write_json_lines(checked.where(~F.col("in_catalog")).select("spell", "creatures"), f"{out_dir}/unmatched")
+    report_rows(read_json_lines(spark, f"{out_dir}/unmatched", INDEX), "keys that name no catalog record")
+    return checked
+
+
 def soft_error_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creature fetches that answered 200 but are the not-found page.
 

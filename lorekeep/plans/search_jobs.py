@@ -15,8 +15,13 @@ from lorekeep.functions.predicates import (
 )
 from lorekeep.functions.tokens import catalog_tokens, distinct_sorted_tokens
 from lorekeep.operators import search as sr
+from lorekeep.operators.extract import CATALOG_SITE, extract_catalog_records
+from lorekeep.operators.index import attach_owners_from_lists, owners_of_hits
 from lorekeep.operators.positions import ranked_top, with_global_position
+from lorekeep.operators.saved_searches import search_matches
 from lorekeep.operators.sql_query import run_sql
+from lorekeep.plans.catalog_jobs import catalog_records_by_page
+from lorekeep.plans.graph_jobs import site_pagerank
 from lorekeep.reports import report_rows
 from lorekeep.sources.schemas import CATALOG_COLUMNS
 from lorekeep.sources.tables import read_table
@@ -79,6 +84,44 @@ def spell_search(
     return sr.search_with_creature_lists(_spells(spark, data_dir), read_table(spark, data_dir, "creatures"), criteria)
 
 
+def search_with_folded_owners(
+    spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = sr.SearchCriteria()
+) -> DataFrame:
+    """Hits with the creatures that list them, ignoring case on both sides."""
+    hits = sr.search(_spells(spark, data_dir), criteria)
+    return attach_owners_from_lists(hits, read_table(spark, data_dir, "creatures"), fold_case=True)
+
+
+def creatures_by_spell_search(
+    spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = sr.SearchCriteria(classes=("hexweaver",), min_level=5)
+) -> DataFrame:
+    """Creatures that list a spell found by a search, with their spells among the hits."""
+    return owners_of_hits(read_table(spark, data_dir, "creatures"), sr.search(_spells(spark, data_dir), criteria))
+
+
+def search_by_page_rank(
+    spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = sr.SearchCriteria(), state_dir: str | None = None
+) -> DataFrame:
+    """Hits among the records of the current catalog pages, those of the highest ranked pages first."""
+    hits = catalog_records_by_page(spark, data_dir).where(criteria.predicate()).select("name", "url")
+    ranks = site_pagerank(spark, data_dir, state_dir)
+    return hits.join(ranks, hits["url"] == ranks["node"], "left").select("name", "url", "rank").orderBy(F.col("rank").desc_nulls_last())
+
+
+def new_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that came to match a saved search after it was saved, with the time of the first match.
+
+    Every good fetch of a catalog page counts. ``matched_at`` is the earliest fetch of the page in
+    which a record of the name passes the search.
+    """
+    pages = read_table(spark, data_dir, "spell_pages").where((F.col("status") == 200) & F.col("url").startswith(CATALOG_SITE))
+    searches = read_table(spark, data_dir, "searches")
+    matches = search_matches(extract_catalog_records(pages, ["url", "fetched_at"]), searches, ["url", "name", "fetched_at"])
+    first = matches.groupBy("search_id", "url", "name").agg(F.min("fetched_at").alias("matched_at"))
+    later = first.join(searches.select("search_id", "asked_at"), "search_id").where(F.col("matched_at") > F.col("asked_at"))
+    return later.drop("asked_at")
+
+
 def spell_search_count(
     spark: SparkSession, data_dir: str, criteria: sr.SearchCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
@@ -339,3 +382,9 @@ SELECT CAST(row_number() OVER (ORDER BY name NULLS LAST, url NULLS LAST) AS INTE
 FROM spells WHERE {_criteria_sql(DEFAULT_CRITERIA)}
 ORDER BY name NULLS LAST, url NULLS LAST LIMIT 20
 """
+
+SEARCH_WITH_FOLDED_OWNERS_SQL = f"""
+WITH k AS (SELECT lower(spell) AS key, list_sort(list(name)) AS names
+           FROM (SELECT name, unnest(spells) AS spell FROM creatures) WHERE spell IS NOT NULL GROUP BY key)
+SELECT {_CATALOG}, coalesce(k.names, []::VARCHAR[]) AS creatures FROM spells LEFT JOIN k ON lower(spells.name) = k.key
+"""

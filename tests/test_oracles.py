@@ -36,6 +36,7 @@ CASES = [
     (sj.verbal_only_spells, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.catalog_sql, sj.VERBAL_ONLY_SPELLS_SQL),
     (sj.verbal_only_frame, sj.VERBAL_ONLY_SPELLS_SQL),
+    (sj.search_with_folded_owners, sj.SEARCH_WITH_FOLDED_OWNERS_SQL),
     (sj.parsed_levels, sj.PARSED_LEVELS_SQL),
     (sj.spell_tokens, sj.SPELL_TOKENS_SQL),
     (sj.keyword_index, sj.KEYWORD_INDEX_SQL),
