@@ -8,7 +8,8 @@ agree on some chunk but for one symbol. Leaving out each symbol of a chunk in tu
 on which documents meet.
 
 Documents with equal sets are one entry from the start. Documents that meet are first compared
-with one partner only, the one they meet most often among the smallest ids of their keys. What that
+with one partner only, the one they meet most often among the hubs of their keys: a key's hub is the
+document that meets most others on all its keys, which is the original among its copies. What that
 leaves apart is compared pair by pair, but for documents with so many shingles of their own that no
 partner can reach the threshold. Links always rest on the full sets.
 """
@@ -58,8 +59,8 @@ def near_duplicates(
     met = rows.join(names, "id", "left_semi").mapInArrow(_shingler(shingle_words), "id long, shingles array<long>")
     sets = keep(met.dropDuplicates(["id"]), "shingle-sets")
 
-    partner = meetings.where("entry > least").groupBy("entry", "least").count().groupBy("entry")
-    near = partner.agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("other"))
+    partner = meetings.where("entry <> hub").groupBy("entry", "hub").count().groupBy("entry")
+    near = partner.agg(F.max_by("hub", F.struct("count", "hub")).alias("other"))
     links = keep(_verified(near.select(F.col("other").alias("a"), F.col("entry").alias("b")), sets, percent), "links")
     apart = _still_apart(meetings, sets, connected_components(links), percent)
     links = links.unionByName(_verified(apart, sets, percent))
@@ -108,10 +109,13 @@ def _keys(chunks: list[list[int]]) -> Column:
 
 
 def _meetings(entries: DataFrame, chunks: list[list[int]]) -> DataFrame:
-    """``(key, entry, least)``: entries on keys that several share, with the key's smallest entry."""
+    """``(key, entry, hub)``: entries on keys that several share, with the key's hub."""
     keyed = entries.select("entry", F.explode(_keys(chunks)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("entry").alias("least"), F.max("entry").alias("most")).where("least < most")
-    return keyed.join(shared.drop("most"), "key")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    met = keep(keyed.join(shared, "key"), "shared-keys")
+    weight = met.groupBy("entry").agg(F.sum("holders").alias("weight"))
+    hubs = met.join(weight, "entry").groupBy("key").agg(F.max_by("entry", F.struct("weight", "entry")).alias("hub"))
+    return met.select("key", "entry").join(hubs, "key")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,8 +133,10 @@ def _still_apart(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percen
 
     A shingle that no other set holds can't be part of an intersection. The others are counted by
     hash class; two sets share at most the smaller count of each class, and the sum of these must make
-    up ``percent`` of their union. On each key
-    only entries outside the key's largest group look for partners, as every open pair has one.
+    up ``percent`` of their union. The same bound gives each set a range of sizes in which its partners
+    must lie, narrow if it has many shingles of its own; sets are joined on key and size, so that near
+    copies which differ too much are never compared. On each key only entries outside the key's largest
+    group look for partners, as every open pair has one.
     """
     grouped = meetings.select("key", "entry").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
     grouped = grouped.select("key", "entry", F.coalesce("component", "entry").alias("component"))
@@ -150,16 +156,25 @@ def _still_apart(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percen
         unsettled.join(alone, "id", "left").mapInArrow(_profiler, "entry long, n int, common int, profile array<int>")
         .where(100 * F.col("common") >= percent * F.col("n"))
     )
-    ready = open_keys.join(room, "entry")
-    seeking = ready.where("component <> largest").select("key", *[F.col(c).alias(f"{c}_a") for c in ("entry", "component", "n", "common", "profile")])
+    ready = open_keys.join(room, "entry").withColumn("size", _size_class(F.col("n")))
+    smallest, largest_size = F.col("n") * percent / 100, F.col("common") * (100 + percent) / percent - F.col("n") + 0.001
+    sizes = F.explode(F.sequence(_size_class(smallest), F.greatest(_size_class(smallest), _size_class(largest_size))))
+    seeking = ready.where("component <> largest").select(
+        "key", sizes.alias("size"), *[F.col(c).alias(f"{c}_a") for c in ("entry", "component", "n", "common", "profile")]
+    )
     most = sum(F.least(F.get("profile", F.lit(k)), F.get("profile_a", F.lit(k))) for k in range(CLASSES))
     needed = percent * (F.col("n") + F.col("n_a"))
     possible = ((100 + percent) * F.least("common", "common_a") >= needed) & ((100 + percent) * most >= needed)
     once = (F.col("component") == F.col("largest")) | (F.col("entry_a") < F.col("entry"))
-    pairs = seeking.join(ready, "key").where((F.col("component") != F.col("component_a")) & once & possible)
+    pairs = seeking.join(ready, ["key", "size"]).where((F.col("component") != F.col("component_a")) & once & possible)
     return pairs.select(F.least("entry_a", "entry").alias("a"), F.greatest("entry_a", "entry").alias("b")).distinct()
 
 
+def _size_class(n: Column) -> Column:
+    """Number of the size class of a set; each class is 2 % wider than the one before."""
+    return F.floor(F.log(F.greatest(n, F.lit(1.0)) + 1e-6) / math.log(1.02)).cast("int")
+
+
 _SIGNED = "id long, n_shingles long, digest long, check long, signature array<int>"
 
 
