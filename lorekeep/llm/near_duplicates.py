@@ -86,12 +86,13 @@ def without_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_
     Texts that share an id, or have none, are told apart. Of rows that repeat both id and text one is
     kept. Texts without words are alike only if their ids are too.
     """
-    named = docs.withColumn("_version", F.xxhash64(F.col(id_column), F.col(text_column).cast("string")))
-    groups = near_duplicates(named, id_column="_version", text_column=text_column, **options).select("_version", "component_id")
-    ids = named.select("_version", F.col(id_column).alias("id")).distinct()
-    order = F.struct(F.col("id").isNull(), "id", "_version")
-    chosen = groups.join(ids, "_version").groupBy("component_id").agg(F.min_by("_version", order).alias("_version"))
-    return named.join(chosen.select("_version"), "_version", "left_semi").dropDuplicates(["_version"]).select(*docs.columns)
+    text = F.col(text_column).cast("string")
+    named = docs.select(F.xxhash64(F.col(id_column), text).alias("version"), F.col(id_column).alias("id"), text.alias("text"), F.struct("*").alias("row"))
+    groups = near_duplicates(named, id_column="version", text_column="text", **options).select("version", "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "version")
+    ids = named.select("version", "id").distinct()
+    chosen = groups.join(ids, "version").groupBy("component_id").agg(F.min_by("version", order).alias("version"))
+    return named.join(chosen.select("version"), "version", "left_semi").dropDuplicates(["version"]).select("row.*")
 
 
 def _chunks(percent: int) -> list[list[int]]:

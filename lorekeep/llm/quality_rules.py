@@ -199,7 +199,8 @@ def learn_from_labels(
     chosen = labels.where(F.col(id_column).isNotNull() & F.col("quality").isNotNull()).select(
         F.col(id_column).alias("labelled_id"), (F.col("quality") == 0).alias("bad"), (F.pmod(order, F.lit(3)) == 0).alias("prune"), order.alias("order")
     ).orderBy("order").limit(max_labelled)
-    rows = docs.join(F.broadcast(chosen), docs[id_column] == F.col("labelled_id")).select(docs[text_column].alias("text"), "bad", "prune")
+    texts = docs.select(F.col(id_column).alias("labelled_id"), F.col(text_column).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "labelled_id").select("text", "bad", "prune")
     stats = measured(rows).where("not stats.base_failed")
     return learn_rules(stats.select("row.bad", "row.prune", "stats.*"), **options)
 
