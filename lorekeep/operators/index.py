@@ -55,17 +55,22 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 
 
 def unmatched(index: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Index rows whose non-NULL key equals no lower-cased catalog name."""
+    """Rows whose non-NULL ``spell`` equals no lower-cased catalog name."""
     keys = catalog_keys(catalog)
     return index.where(F.col("spell").isNotNull()).join(
         keys, F.col("spell") == F.col("key"), "left_anti"
     )
 
 
-def unmatched_folded(owners: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Like ``unmatched`` with keys folded too: creature names grouped by lower-cased key."""
-    pairs = listed_pairs(owners).select("name", F.lower("spell").alias("spell"))
-    return unmatched(invert_pairs(pairs), catalog)
+def unmatched_from_lists(owners: DataFrame, catalog: DataFrame, fold_case: bool = False) -> DataFrame:
+    """``unmatched`` for the index of creature records, dropping keys the catalog knows before grouping.
+
+    With ``fold_case`` the listed keys are lower-cased too.
+    """
+    pairs = listed_pairs(owners)
+    if fold_case:
+        pairs = pairs.select("name", F.lower("spell").alias("spell"))
+    return invert_pairs(unmatched(pairs, catalog))
 
 
 def distinct_listed(owners: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from lorekeep.operators.extract import (
     extract_wiki_records,
 )
 from lorekeep.session import fresh_path
-from lorekeep.sources import versioned
 from lorekeep.sources.json_io import read_json_array, write_json_array
+from lorekeep.sources.parted import PartedTable
 from lorekeep.sources.schemas import CATALOG, CATALOG_COLUMNS, REQUIRED, VALIDATION_EXTRA
 from lorekeep.sources.tables import read_table
 
@@ -114,26 +114,30 @@ def compare_catalog_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("agree", F.col("catalog_components") == F.col("wiki_components"))
 
 
-def refresh_catalog(spark: SparkSession, table_dir: str, spell_pages: DataFrame) -> DataFrame:
-    """Upsert the stored catalog at ``table_dir`` with records of each catalog page's latest good
-    fetch: a page's records replace every stored row with its url; other rows stay.
+def refresh_catalog(table: PartedTable, spell_pages: DataFrame) -> DataFrame:
+    """Upsert a stored catalog with records of each catalog page's latest good fetch.
 
-    The merged table is committed as a new version; rerunning with the same pages changes nothing.
+    A page's records replace every stored row with its url; other rows stay. Only the parts of the
+    table that hold refreshed urls are read and written anew. Rerunning with the same pages changes
+    nothing.
     """
-    stored = versioned.read_current(spark, table_dir, CATALOG)
-    latest = latest_good_fetches(spell_pages, CATALOG_SITE, for_parsing=True)
-    records = extract_catalog_records(latest, ["url"]).select(*CATALOG_COLUMNS)
-    kept = stored.join(latest.select("url"), "url", "left_anti").select(*CATALOG_COLUMNS)
-    versioned.commit(records.unionByName(kept), table_dir)
-    return versioned.read_current(spark, table_dir, CATALOG)
+    good = spell_pages.where((F.col("status") == 200) & F.col("url").startswith(CATALOG_SITE))
+    urls = good.select("url").distinct()
+    # One number for each touched part of the table.
+    touched = [r["part"] for r in urls.select(table.part_of(F.col("url")).alias("part")).distinct().collect()]
+    if touched:
+        records = extract_catalog_records(latest_good_fetches(good, for_parsing=True), ["url"]).select(*CATALOG_COLUMNS)
+        kept = table.read(touched).join(urls, "url", "left_anti").select(*CATALOG_COLUMNS)
+        table.replace(records.unionByName(kept), touched)
+    return table.read()
 
 
 def refresh_catalog_from_recrawl(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Refresh a stored catalog (seeded from ``spells`` when new) from the latest page fetches."""
-    if table_dir is None or versioned.current_version(spark, table_dir) is None:
-        table_dir = table_dir or fresh_path(spark, "catalog_table")
-        versioned.commit(read_table(spark, data_dir, "spells"), table_dir)
-    return refresh_catalog(spark, table_dir, read_table(spark, data_dir, "spell_pages"))
+    table = PartedTable(spark, table_dir or fresh_path(spark, "catalog_table"), CATALOG, "url")
+    if not table.exists:
+        table.replace(read_table(spark, data_dir, "spells"))
+    return refresh_catalog(table, read_table(spark, data_dir, "spell_pages"))
 
 
 def trim_outer(column):
@@ -170,12 +174,15 @@ def check_records(catalog: DataFrame) -> DataFrame:
 
 
 def validate_catalog_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every record; valid ones go to ``out_dir/valid=true`` (the catalog), the others with
-    their problems to ``out_dir/valid=false`` (the quarantine), in one write."""
+    """Check every record; valid ones go to the table ``out_dir/catalog``, the others with their
+    problems to ``out_dir/quarantine``. Returns both, as stored."""
     out_dir = out_dir or fresh_path(spark, "validated_catalog")
-    check_records(read_table(spark, data_dir, "spells")).write.mode("error").partitionBy("valid").parquet(out_dir)
-    schema = StructType(CATALOG.fields + VALIDATION_EXTRA)
-    return spark.read.schema(schema).parquet(out_dir).select(*CATALOG_COLUMNS, "problems", "valid")
+    checked = check_records(read_table(spark, data_dir, "spells"))
+    checked.where("valid").select(*CATALOG_COLUMNS).write.mode("error").parquet(f"{out_dir}/catalog")
+    checked.where("NOT valid").select(*CATALOG_COLUMNS, "problems").write.mode("error").parquet(f"{out_dir}/quarantine")
+    valid = spark.read.schema(CATALOG).parquet(f"{out_dir}/catalog").withColumn("problems", F.array().cast("array<string>"))
+    failing = spark.read.schema(StructType([*CATALOG.fields, *VALIDATION_EXTRA[:1]])).parquet(f"{out_dir}/quarantine")
+    return valid.withColumn("valid", F.lit(True)).unionByName(failing.withColumn("valid", F.lit(False)))
 
 
 def duplicate_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def index_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index rows whose key names no lower-cased catalog name; every row, not a preview."""
-    return ix.unmatched(ix.spell_index(_creatures(spark, data_dir)), _spells(spark, data_dir))
+    return ix.unmatched_from_lists(_creatures(spark, data_dir), _spells(spark, data_dir))
 
 
 def unmatched_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -65,7 +65,7 @@ def unmatched_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 
 def unmatched_references_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrity check with case folded on both sides."""
-    return ix.unmatched_folded(_creatures(spark, data_dir), _spells(spark, data_dir))
+    return ix.unmatched_from_lists(_creatures(spark, data_dir), _spells(spark, data_dir), fold_case=True)
 
 
 def referenced_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lorek
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables a job writes and for checkpoints.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only when that is unset (a local run or a test)
-    a private folder is made and registered as the checkpoint directory.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local run may leave that unset; a private
+    folder is then made and registered as the checkpoint directory.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None)
@@ -37,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     base = tempfile.mkdtemp(prefix="lorekeep-")
     spark.sparkContext.setCheckpointDir(base)
     return base

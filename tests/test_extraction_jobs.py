@@ -1,6 +1,6 @@
 from lorekeep.operators.html_tree import parse_html, text_of, to_html
 from lorekeep.plans import catalog_jobs, crawl_jobs
-from lorekeep.sources import versioned
+from lorekeep.sources.parted import PartedTable
 from lorekeep.sources.schemas import CATALOG
 from tests.pages import GRIMOIRE, crawl_tables
 
@@ -64,17 +64,17 @@ def test_unfetched_list_links(spark, scratch):
 
 def test_refresh_replaces_page_rows_and_is_idempotent(spark, scratch):
     data = crawl_tables(spark, f"{scratch}/data")
-    table = f"{scratch}/table"
+    table = PartedTable(spark, f"{scratch}/table", CATALOG, "url")
     stored = spark.createDataFrame(
         [("Stale", [], "", [], "False", "", SALT), ("Keep", None, None, None, None, None, None),
          ("Other", ["x 1"], "", [], "no", "", "https://elsewhere/1")],
         CATALOG,
     )
-    versioned.commit(stored, table)
-    first = catalog_jobs.refresh_catalog(spark, table, spark.read.parquet(f"{data}/spell_pages.parquet"))
+    table.replace(stored)
+    first = catalog_jobs.refresh_catalog(table, spark.read.parquet(f"{data}/spell_pages.parquet"))
     names = sorted(r["name"] for r in first.collect())
     assert names == ["Blank Rite", "Imp's Word", "Keep", "Other", "Salt Ward"]
-    again = catalog_jobs.refresh_catalog(spark, table, spark.read.parquet(f"{data}/spell_pages.parquet"))
+    again = catalog_jobs.refresh_catalog(table, spark.read.parquet(f"{data}/spell_pages.parquet"))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
 
 
