@@ -157,34 +157,56 @@ def stream_catalog_extraction(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def run_link_in_degree(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None, merge_every: int = 50
 ) -> None:
     """Keep per ``(href, url)`` link counts in streaming state; write each batch's changes.
 
     Links are de-duplicated on ``(url, pos, found_at)`` in state, then counted per target and
     linking page in update mode. Each micro-batch's changed counts go to a new folder
     ``table/batch=<id>/attempt=<uuid>``; a replayed batch writes another attempt and readers
-    take one complete attempt per batch, so the table is exact after any restart.
+    take one complete attempt per batch, so the table is exact after any restart. After every
+    ``merge_every`` batches the changes so far are merged into one folder, ``table/merged=<id>/...``.
     """
     links = _read_stream(spark, source, SITE_LINK, files_per_batch)
     links = links.where(F.col("href").isNotNull() & (F.col("href") != "")).dropDuplicates(["url", "pos", "found_at"])
     counts = links.groupBy("href", "url").agg(F.count(F.lit(1)).alias("n"))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("error").parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        attempt = f"attempt={uuid.uuid4().hex[:12]}"
+        changed.write.mode("error").parquet(f"{table}/batch={batch_id}/{attempt}")
+        if (batch_id + 1) % merge_every == 0:
+            latest_counts(spark, table).write.mode("error").parquet(f"{table}/merged={batch_id}/{attempt}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     _run_to_end(writer, checkpoint)
 
 
+def change_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders that hold the current counts: the last merged one and the batches after it.
+
+    A batch replayed after it was merged is not read again.
+    """
+    merged = storage.complete_attempts(spark, table, "merged")
+    last = max(merged, default=-1)
+    batches = storage.complete_attempts(spark, table, "batch")
+    return {**({last: merged[last]} if merged else {}), **{b: path for b, path in batches.items() if b > last}}
+
+
+def latest_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``href, url, n``: the last count of each pair of target and linking page."""
+    changes = None
+    for number, path in change_folders(spark, table).items():
+        part = spark.read.schema("href string, url string, n bigint").parquet(path).withColumn("at", F.lit(number))
+        changes = part if changes is None else changes.unionByName(part)
+    if changes is None:
+        return spark.createDataFrame([], "href string, url string, n bigint")
+    return changes.groupBy("href", "url").agg(F.max_by("n", "at").alias("n"))
+
+
 def in_degree_from_changes(spark: SparkSession, table: str) -> DataFrame:
-    """``href, links, pages`` from the stored count changes: the last count of each pair wins."""
-    attempts = storage.complete_attempts(spark, table, "batch")
-    if not attempts:
-        return spark.createDataFrame([], "href string, links bigint, pages bigint")
-    changes = spark.read.option("basePath", table).parquet(*attempts.values())
-    latest = changes.groupBy("href", "url").agg(F.max_by("n", "batch").alias("n"))
-    return latest.groupBy("href").agg(F.sum("n").cast("long").alias("links"), F.count(F.lit(1)).alias("pages"))
+    """``href, links, pages`` from the stored count changes."""
+    counts = latest_counts(spark, table)
+    return counts.groupBy("href").agg(F.sum("n").cast("long").alias("links"), F.count(F.lit(1)).alias("pages"))
 
 
 def stream_link_in_degree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from lorekeep.operators.crawl import good_fetches, latest_good_fetches
@@ -52,11 +53,13 @@ def test_catalog_stream_matches_batch(spark, sf001, scratch):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def test_link_in_degree_survives_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("merge_every", [50, 2])
+def test_link_in_degree_survives_restart(spark, sf001, scratch, merge_every):
     paths = split_source(spark, sf001, "site_links", f"{scratch}/pieces")
     source, table, ckpt = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ckpt"
     for _ in feed(spark, paths, source):
-        ps.run_link_in_degree(spark, source, table, ckpt)
+        ps.run_link_in_degree(spark, source, table, ckpt, merge_every=merge_every)
+    assert len(ps.change_folders(spark, table)) == (3 if merge_every == 50 else 2)
     got = ps.in_degree_from_changes(spark, table)
     _, want = duck(sf001, ps.STREAM_LINK_IN_DEGREE_SQL)
     assert rows_of(got.collect()) == rows_of(want)
