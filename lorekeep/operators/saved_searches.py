@@ -69,22 +69,30 @@ def filed_searches(searches: DataFrame) -> DataFrame:
     return criteria.withColumn("_key", F.explode(F.expr(_SEARCH_KEYS))).drop("_s_words")
 
 
-def search_matches(records: DataFrame, searches: DataFrame, columns: list[str]) -> DataFrame:
-    """``search_id`` and ``columns`` for every search and every record that passes it.
+def matching_keys(records: DataFrame, searches: DataFrame, columns: list[str]) -> DataFrame:
+    """``search_id``, ``_key``, ``_row`` and ``columns``: every key under which a search finds a record that passes it.
 
-    ``records`` has the columns of the catalog, and may have more; a repeated record repeats.
+    ``records`` has the columns of the catalog, and may have more. ``_row`` tells repeated records
+    apart. ``columns`` may name ``_tokens``, the search tokens of the record.
     """
     # Prepared once per record, before the record is repeated for each key it can be found under.
     prepared = records.select(
-        *columns,
+        *[c for c in columns if c != "_tokens"],
         F.monotonically_increasing_id().alias("_row"),
         lowered_name(F.col("name")).alias("_name"),
         F.coalesce("components", F.array().cast("array<string>")).alias("_components"),
         parse_levels(F.col("levels")).alias("_entries"),
         catalog_tokens().alias("_tokens"),
     )
-    keyed = prepared.withColumn("_keys", F.expr(_RECORD_KEYS)).drop("_tokens")
-    rows = keyed.withColumn("_key", F.explode("_keys")).drop("_keys")
-    found = rows.join(filed_searches(searches), "_key").where(_PASSES)
+    rows = prepared.withColumn("_key", F.explode(F.expr(_RECORD_KEYS)))
+    return rows.join(filed_searches(searches), "_key").where(_PASSES).select("search_id", "_key", "_row", *columns)
+
+
+def search_matches(records: DataFrame, searches: DataFrame, columns: list[str]) -> DataFrame:
+    """``search_id`` and ``columns`` for every search and every record that passes it.
+
+    ``records`` has the columns of the catalog, and may have more; a repeated record repeats.
+    """
+    found = matching_keys(records, searches, columns).drop("_key")
     # A record found under several keys of one search is one match.
-    return found.select("search_id", "_row", *columns).dropDuplicates(["search_id", "_row"]).drop("_row")
+    return found.dropDuplicates(["search_id", "_row"]).drop("_row")

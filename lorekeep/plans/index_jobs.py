@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lorekeep.operators import index as ix
 from lorekeep.operators.positions import ranked_top
+from lorekeep.operators.spelling import nearest_names
+from lorekeep.plans.catalog_jobs import trim_outer
 from lorekeep.session import fresh_path
 from lorekeep.sources.json_io import read_json_lines, write_json_lines
 from lorekeep.sources.schemas import INDEX
@@ -68,6 +70,19 @@ def unmatched_references_folded(spark: SparkSession, data_dir: str) -> DataFrame
     return ix.unmatched_from_lists(_creatures(spark, data_dir), _spells(spark, data_dir), fold_case=True)
 
 
+def suggest_reference_repairs(spark: SparkSession, data_dir: str, limit: int = 2) -> DataFrame:
+    """For each listed spell that the catalog lacks, the catalog names spelled most like it.
+
+    Letter case and outer white space don't count, so distance 0 is a reference that only they keep
+    from its record. A spell without a name within ``limit`` edits has one row with NULLs.
+    """
+    plain = lambda column: trim_outer(F.lower(column))
+    catalog = _spells(spark, data_dir)
+    keys = ix.unmatched(ix.distinct_listed(_creatures(spark, data_dir)), catalog).withColumn("text", plain("spell"))
+    near = nearest_names(keys, catalog.select(plain("name").alias("name")), limit)
+    return keys.join(near, "text", "left").select("spell", F.col("name").alias("suggestion"), "distance")
+
+
 def referenced_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog records whose exact name some creature lists."""
     return ix.referenced(_spells(spark, data_dir), _creatures(spark, data_dir))

@@ -18,6 +18,7 @@ from lorekeep.operators import search as sr
 from lorekeep.operators.extract import CATALOG_SITE, extract_catalog_records
 from lorekeep.operators.index import attach_owners_from_lists, owners_of_hits
 from lorekeep.operators.positions import ranked_top, with_global_position
+from lorekeep.operators.relevance import scored_hits
 from lorekeep.operators.saved_searches import search_matches
 from lorekeep.operators.sql_query import run_sql
 from lorekeep.plans.catalog_jobs import catalog_records_by_page
@@ -178,6 +179,12 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.hit_counts(_spells(spark, data_dir), read_table(spark, data_dir, "searches"))
 
 
+def search_hits_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of every saved search that has keywords, by search and then by relevance, highest first."""
+    hits = scored_hits(_spells(spark, data_dir), read_table(spark, data_dir, "searches"), ["name", "url"])
+    return hits.orderBy("search_id", F.col("score").desc())
+
+
 def parsed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every level entry with its position, class tag and integer level."""
     entries = _spells(spark, data_dir).select("name", "url", F.posexplode("levels").alias("pos", "entry"))
@@ -352,15 +359,15 @@ WITH s AS (
          list_filter(list_transform(coalesce(keywords, []::VARCHAR[]), lambda k: lower(k)),
                      lambda k: k IS NOT NULL AND k <> '') AS kws
   FROM searches),
-c AS (SELECT name, url, coalesce(components, []::VARCHAR[]) AS comps, lower(coalesce(name, '')) AS lname,
+c AS (SELECT row_number() OVER () AS id, name, url, coalesce(components, []::VARCHAR[]) AS comps, lower(coalesce(name, '')) AS lname,
              {_SQL_ENTRIES} AS entries, {_SQL_TOKENS} AS tokens FROM spells),
 q AS (
   SELECT s.search_id, c.name, c.url,
          len(list_filter(c.entries, lambda e: list_contains(s.cls, e.tag) AND e.level >= s.mn
                                          AND (s.mx IS NULL OR e.level <= s.mx))) AS qualifying,
-         s.* EXCLUDE (search_id), c.comps AS ccomps, c.lname, c.tokens
+         s.* EXCLUDE (search_id), c.comps AS ccomps, c.lname, c.tokens, c.id
   FROM s, c)
-SELECT search_id, name, url FROM q
+SELECT search_id, name, url, id, kws, tokens FROM q
 WHERE logic IN ('AND', 'OR')
   AND (t = '' OR contains(lname, lower(t)))
   AND (len(comps) = 0 OR len(list_filter(ccomps,
@@ -369,7 +376,7 @@ WHERE logic IN ('AND', 'OR')
   AND (len(kws) = 0 OR len(list_filter(tokens, lambda tk: list_contains(kws, tk))) > 0)
 """
 
-BATCH_SEARCH_SQL = _SAVED_SQL
+BATCH_SEARCH_SQL = f"SELECT search_id, name, url FROM ({_SAVED_SQL})"
 
 SEARCH_HIT_COUNTS_SQL = f"""
 SELECT s.search_id, coalesce(h.hits, 0) AS hits
@@ -377,6 +384,17 @@ FROM searches s LEFT JOIN (SELECT search_id, count(*) AS hits FROM ({_SAVED_SQL}
   ON s.search_id = h.search_id
 """
 
+SEARCH_HITS_BY_RELEVANCE_SQL = f"""
+WITH c AS (SELECT {_SQL_TOKENS} AS tokens FROM spells),
+a AS (SELECT count(*) AS records, avg(len(tokens)) AS length FROM c),
+n AS (SELECT word, count(*) AS holders FROM (SELECT unnest(list_distinct(tokens)) AS word FROM c) GROUP BY word),
+h AS (SELECT *, unnest(list_distinct(kws)) AS word FROM ({_SAVED_SQL})),
+f AS (SELECT *, len(list_filter(tokens, lambda t: t = word)) AS repeats FROM h)
+SELECT search_id, name, url, sum(ln(1 + (records - holders + 0.5) / (holders + 0.5))
+  * 2.2 * repeats / (repeats + 0.3 + 0.9 * len(tokens) / length)) AS score
+FROM f JOIN n USING (word), a WHERE repeats > 0 GROUP BY search_id, id, name, url
+"""
+
 SPELL_SEARCH_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY name NULLS LAST, url NULLS LAST) AS INTEGER) AS rank, name, url
 FROM spells WHERE {_criteria_sql(DEFAULT_CRITERIA)}

@@ -44,6 +44,7 @@ CASES = [
     (sj.class_level_counts, sj.CLASS_LEVEL_COUNTS_SQL),
     (sj.batch_search, sj.BATCH_SEARCH_SQL),
     (sj.search_hit_counts, sj.SEARCH_HIT_COUNTS_SQL),
+    (sj.search_hits_by_relevance, sj.SEARCH_HITS_BY_RELEVANCE_SQL),
     (cj.normalize_catalog, cj.NORMALIZE_CATALOG_SQL),
     (cj.validate_catalog_records, cj.VALIDATE_CATALOG_SQL),
     (cj.duplicate_catalog_names, cj.DUPLICATE_NAMES_SQL),
