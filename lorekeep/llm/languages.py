@@ -141,13 +141,26 @@ def fit(texts: list[str], languages: list[str], *, epochs: int = 4, batch: int =
     return LanguageModel(names, words, moves)
 
 
-def learn_languages(docs: DataFrame, *, max_texts: int = 400, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Fit on at most ``max_texts`` whole texts of each language, chosen by the texts' hashes."""
-    labelled = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language")
-    )
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text", F.lit("sample")), "text")
-    rows = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_texts).orderBy("language", "place").collect()
+def learn_languages(
+    docs: DataFrame, *, max_texts: int = 400, max_characters: int = 4000, text_column: str = "text", language_column: str = "lang"
+) -> LanguageModel:
+    """Fit on a sample: from at most ``max_texts`` texts of each language a stretch of ``max_characters`` each.
+
+    Texts are chosen by hash, and so is the place of the stretch in a longer text. Of a text only
+    that stretch leaves the task that reads it.
+    """
+    text, language = F.col(text_column).cast("string"), F.col(language_column).cast("string")
+    labelled = docs.where(text.isNotNull() & language.isNotNull()).select(language.alias("language"), text.alias("text"))
+    known = labelled.groupBy("language").agg(F.count("*").alias("texts"))
+    draw = F.xxhash64("text", F.lit("sample"))
+    spare = F.greatest(F.length("text") - max_characters, F.lit(0))
+    stretch = F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), F.lit(max_characters))
+    # About four times the wanted number, so that sorting does not see every text. Languages are few:
+    # the model has a column of weights for each.
+    likely = F.pmod(draw, F.lit(1 << 31)) / (1 << 31) < 4 * max_texts / F.col("texts")
+    drawn = labelled.join(F.broadcast(known), "language").where(likely).select("language", draw.alias("draw"), stretch.alias("text"))
+    order = Window.partitionBy("language").orderBy("draw", "text")
+    rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_texts).orderBy("language", "place").collect()
     return fit([row["text"] for row in rows], [row["language"] for row in rows])
 
 

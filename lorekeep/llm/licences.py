@@ -1,6 +1,7 @@
 """Licence scan: which licences a document names, found through its rarest licence words.
 
-Every template is a key phrase within its usual surroundings. Its words are posted in an index with
+Every template is a key phrase within its usual surroundings: a licence's name where texts refer to
+it, or a sentence of the notice that the licence puts into each file. Its words are posted in an index with
 their positions, weighted by inverse document frequency over all documents. A document is looked up
 only by the rarest words of each key phrase. Words that agree on where the phrase starts meet there,
 and the phrase itself is then compared word for word.
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lorekeep.llm.wordcols import back_to_documents, fold, identified, letter_words
 
-#: Label, the words before the key phrase, the key phrase.
-TEMPLATES = [
+#: Label, the words before the key phrase, the key phrase: how texts name a licence.
+NAMES = [
     ("mit", "released", "under the mit license"),
     ("apache-2", "licensed under the", "apache license version 2"),
     ("cc-by-nc", "licensed under", "cc by nc"),
@@ -25,12 +26,27 @@ TEMPLATES = [
     ("lgpl-3", "licensed under the", "gnu lesser general public license version 3"),
     ("agpl-3", "licensed under the", "gnu affero general public license version 3"),
     ("mpl-2", "subject to the terms of the", "mozilla public license version 2"),
-    ("bsd", "redistribution and use", "in source and binary forms with or without modification"),
     ("cc-by-sa", "licensed under", "cc by sa"),
     ("cc0", "dedicated to the public domain under", "cc0"),
 ]
-#: Labels whose key phrases are also counted by place.
-COUNTED = ("mit", "apache-2", "cc-by-nc")
+#: The same for the notices that licences ask to put into each file, worded as the licences word them.
+NOTICES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software", "to deal in the software without restriction"),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use", "this file except in compliance with the license"),
+    ("bsd", "redistribution and use", "in source and binary forms with or without modification"),
+    ("bsd-3", "neither the name of the copyright holder nor the names of its contributors may be used", "to endorse or promote products derived from this software"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of", "the gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of", "the gnu general public license as published by the free software foundation either version 2"),
+    ("lgpl-3", "this library is free software you can redistribute it and or modify it under the terms of", "the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "this program is free software you can redistribute it and or modify it under the terms of", "the gnu affero general public license as published by the free software foundation either version 3"),
+    ("mpl-2", "this source code form is subject to the terms of the", "mozilla public license v 2 0"),
+    ("isc", "permission to use copy modify and or distribute this software for any", "purpose with or without fee is hereby granted"),
+    ("zlib", "permission is granted to anyone to use", "this software for any purpose including commercial applications"),
+    ("unlicense", "this is", "free and unencumbered software released into the public domain"),
+]
+TEMPLATES = [*NAMES, *NOTICES]
+#: Key phrases whose places are also counted.
+COUNTED = [phrase for label, _, phrase in NAMES if label in ("mit", "apache-2", "cc-by-nc")]
 #: Rarest words of a key phrase that a document is looked up by.
 ANCHORS = 2
 
@@ -39,9 +55,9 @@ def licence_mentions(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     """Licences named in each document.
 
     Returns ``(id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
-    ``n_base`` counts all places of the key phrases of ``COUNTED``, ``first_word`` and ``last_word``
+    ``n_base`` counts all places of the phrases in ``COUNTED``, ``first_word`` and ``last_word``
     are their smallest and largest word positions (from 0; null without any). ``labels`` are the
-    labels of all templates found, ``base_labels`` those of ``COUNTED``; both sorted and
+    labels of all templates found, ``base_labels`` those of the counted phrases; both sorted and
     comma-joined. ``score`` is the best share of a template's weight, surroundings included, that a
     place holds. A null text has no words. Rows that repeat an id each get their own text's result.
     """
@@ -54,14 +70,14 @@ def licence_mentions(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     fits = (F.col("start") >= 0) & (F.col("start") + F.size("phrase") <= F.size("words"))
     met = met.where(fits).select("id", "version", "label", "start", "anchors", "phrase", "before", "weights", "offset", _around().alias("around"))
     agreed = (
-        met.groupBy("id", "version", "label", "start")
-        .agg(F.size(F.collect_set("offset")).alias("agreeing"), *[F.first(c).alias(c) for c in ("anchors", "phrase", "before", "weights", "around")])
+        met.groupBy("id", "version", "label", "phrase", "start")
+        .agg(F.size(F.collect_set("offset")).alias("agreeing"), *[F.first(c).alias(c) for c in ("anchors", "before", "weights", "around")])
         .where("agreeing = anchors")
     )
     there = F.slice("around", F.least(F.size("before"), F.col("start")) + 1, F.size("phrase"))
     places = agreed.where(there == F.col("phrase")).withColumn("share", _share())
 
-    counted = F.col("label").isin(*COUNTED)
+    counted = F.array_join("phrase", " ").isin(*COUNTED)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = places.groupBy("id", "version").agg(
         F.count_if(counted).alias("n_base"),

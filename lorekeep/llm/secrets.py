@@ -1,8 +1,8 @@
 """Secret scan: credentials in texts, told from copied examples by how many owners share them.
 
 Candidates are found by pattern. The hash of each candidate's value is then counted over the whole
-corpus by distinct repository and owner: a value that stands with many owners is an example from
-some manual, one that a single owner has looks live.
+corpus by distinct repository and owner: a value that stands with many owners, or in many
+repositories of one, is an example from some manual; one that a single owner has in few looks live.
 """
 
 from __future__ import annotations
@@ -29,21 +29,24 @@ KINDS = [kind for kind, *_ in [*ALWAYS, *IF_LIVE]]
 
 
 def secret_spans(
-    docs: DataFrame, *, max_owners: int = 1, id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, *, max_owners: int = 1, max_repositories: int = 10, id_column: str = "doc_id", text_column: str = "text",
     owner_column: str = "source", repository_column: str = "doc_id",
 ) -> DataFrame:
     """``(id, version, kind, rank, start, end, owners, repositories, live)``: one row per secret.
 
     Matches of a kind don't overlap, the leftmost wins. ``start`` and ``end`` (exclusive) count code
-    points. ``live`` says that at most ``max_owners`` distinct owners have the value; secrets of the
-    kinds in ``IF_LIVE`` are listed only then. A document without owner counts as one unnamed owner.
+    points. ``live`` says that at most ``max_owners`` distinct owners have the value, in at most
+    ``max_repositories`` distinct repositories; secrets of the kinds in ``IF_LIVE`` are listed only
+    then. A document without owner counts as one unnamed owner, and likewise without repository.
     """
     rows = identified(docs, id_column, text_column, F.col(owner_column).cast("string").alias("owner"), F.col(repository_column).cast("string").alias("repository"))
     anything = "|".join(pattern for _, pattern, *_ in [*ALWAYS, *IF_LIVE])
     found = _matches(rows.where(F.col("text").rlike(anything)))
     by_owner = found.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = found.drop("owner", "repository").distinct().join(spread, "value").withColumn("live", F.col("owners") <= max_owners)
+    judged = found.drop("owner", "repository").distinct().join(spread, "value").withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    )
     return judged.where(F.col("live") | F.col("kind").isin(*[kind for kind, *_ in ALWAYS])).drop("value")
 
 

@@ -1,9 +1,9 @@
 """Mixing sources to target weights: fixed-length blocks of words, drawn per output shard.
 
 Each source is one long stream of words, its documents in a fixed pseudorandom order, cut into blocks.
-A source's share of the mix is a number of slots; how many fall into which output shard is a
-multinomial draw. A slot's number, run through a pseudorandom permutation of the source's block
-numbers, names the block that fills it, and blocks join the mix by number. No block comes twice
+A source's share of the mix is a number of blocks; how many of them each output shard takes of each
+source is a multinomial draw. A pseudorandom permutation of the source's block numbers names the
+blocks that fill its slots, and blocks join the mix by number. No block comes twice
 before every block of its source came once.
 """
 
@@ -97,19 +97,20 @@ class SourceMix:
         return cut.select("id", "source", "number", "block", (F.col("start") + F.col("first_word")).alias("place"), "first_word", "n_words", text.alias("text"))
 
     def _slots(self, docs: DataFrame, sizes, targets, block_words: int, blocks_per_shard: int, max_repeats: int, seed: int) -> DataFrame:
-        """``(number, block, shard, slot)``: which block of which source fills each slot of the mix."""
+        """``(number, block, shard, slot)``: which block of which source fills each slot of each shard."""
         counts = [math.ceil(size / block_words) for size in sizes]
         quotas = [min(max_repeats * n, round(n * target / size)) if size else 0 for n, target, size in zip(counts, targets, sizes)]
-        shards = max(1, math.ceil(sum(quotas) / blocks_per_shard))
-        plan = F.array(*[F.struct(F.lit(k).alias("number"), F.lit(n).cast("long").alias("blocks"), F.lit(q).cast("long").alias("quota")) for k, (n, q) in enumerate(zip(counts, quotas))]
-                       or [F.struct(F.lit(-1).alias("number"), F.lit(0).cast("long").alias("blocks"), F.lit(0).cast("long").alias("quota"))])
-        drawn = docs.sparkSession.range(1).select(F.inline(plan)).mapInArrow(_drawer(shards, seed), "number int, blocks long, shard int, first long, quota long")
+        one_row = docs.sparkSession.range(0, 1, 1, 1)
+        drawn = one_row.mapInArrow(_drawer(counts, quotas, blocks_per_shard, seed), "number int, blocks long, shard int, first long, quota long, before long, shard_blocks long")
         return drawn.repartition("number", "shard").mapInArrow(_filler(seed), "number int, block long, shard int, slot long")
 
     def blocks(self) -> DataFrame:
-        """``(shard, slot, source, doc_ids, text)``: the mixed blocks, each of fixed length but a source's last."""
+        """``(shard, slot, source, doc_ids, text)``: the mixed blocks, each of fixed length but a source's last.
+
+        ``slot`` numbers the blocks of a shard, from 0; in that order its sources are mixed.
+        """
         part = F.struct("place", "id", "text")
-        whole = self.pieces.groupBy("shard", "number", "slot").agg(F.first("source").alias("source"), F.array_sort(F.collect_list(part)).alias("parts"))
+        whole = self.pieces.groupBy("shard", "slot").agg(F.first("source").alias("source"), F.array_sort(F.collect_list(part)).alias("parts"))
         return whole.select("shard", "slot", "source", F.col("parts.id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
 
     def taken(self) -> DataFrame:
@@ -123,17 +124,33 @@ class SourceMix:
         return joined.select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def _drawer(shards: int, seed: int):
+def shard_counts(quotas: Sequence[int], blocks_per_shard: int, seed: int) -> Iterator[np.ndarray]:
+    """How many blocks each output shard takes of each source.
+
+    Each shard is a multinomial draw over what is left of the sources' quotas. What it draws of a
+    source beyond its quota is drawn again from the others, so that the quotas are met exactly.
+    """
+    left, shard = np.array(quotas, np.int64), 0
+    while left.any():
+        random, taken, wanted = np.random.default_rng([seed, shard]), np.zeros_like(left), min(blocks_per_shard, int(left.sum()))
+        while wanted:
+            drawn = np.minimum(random.multinomial(wanted, left / left.sum()), left)
+            left, taken, wanted = left - drawn, taken + drawn, wanted - int(drawn.sum())
+        yield taken
+        shard += 1
+
+
+def _drawer(counts: Sequence[int], quotas: Sequence[int], blocks_per_shard: int, seed: int):
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                drawn = np.random.default_rng([seed, row["number"] + 1]).multinomial(row["quota"], np.full(shards, 1 / shards))
-                first = np.cumsum(drawn) - drawn
-                same = lambda value, kind: pa.array(np.full(shards, value, kind))
+        for _ in batches:
+            first = np.zeros(len(counts), np.int64)
+            for shard, taken in enumerate(shard_counts(quotas, blocks_per_shard, seed)):
+                every = lambda value, kind=np.int64: np.full(len(counts), value, kind)
                 yield pa.RecordBatch.from_arrays(
-                    [same(row["number"], np.int32), same(row["blocks"], np.int64), pa.array(np.arange(shards, dtype=np.int32)), pa.array(first), pa.array(drawn)],
-                    ["number", "blocks", "shard", "first", "quota"],
+                    [pa.array(c) for c in (np.arange(len(counts), dtype=np.int32), np.array(counts, np.int64), every(shard, np.int32), first, taken, np.cumsum(taken) - taken, every(taken.sum()))],
+                    ["number", "blocks", "shard", "first", "quota", "before", "shard_blocks"],
                 )
+                first = first + taken
 
     return draw
 
@@ -142,15 +159,16 @@ def _filler(seed: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                slots = np.arange(row["first"], row["first"] + row["quota"])
-                if not len(slots):
+                places = np.arange(row["first"], row["first"] + row["quota"])
+                if not len(places):
                     continue
-                turn, within = np.divmod(slots, row["blocks"])
-                block = np.empty_like(slots)
+                turn, within = np.divmod(places, row["blocks"])
+                block = np.empty_like(places)
                 for t in np.unique(turn):
                     block[turn == t] = permuted(within[turn == t], row["blocks"], seed * 1_000_003 + row["number"] * 101 + int(t))
-                same = lambda value: pa.array(np.full(len(slots), value, np.int32))
-                yield pa.RecordBatch.from_arrays([same(row["number"]), pa.array(block), same(row["shard"]), pa.array(slots)], ["number", "block", "shard", "slot"])
+                slot = permuted(row["before"] + np.arange(len(places)), row["shard_blocks"], seed * 1_000_033 + row["shard"])
+                same = lambda value: pa.array(np.full(len(places), value, np.int32))
+                yield pa.RecordBatch.from_arrays([same(row["number"]), pa.array(block), same(row["shard"]), pa.array(slot)], ["number", "block", "shard", "slot"])
 
     return fill
 
