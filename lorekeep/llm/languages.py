@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorekeep.llm import bytetext
+from lorekeep.llm.tables import id_type
 
 TABLE_SIZE = 1 << 17
 AFFIXES = (1, 2, 3, 4)
@@ -172,8 +173,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_column: str
     null or has no letter is ``und`` with score 0; so is every text if the model knows no language.
     """
     text = F.col(text_column).cast("string")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
-    schema = "id long, lang_pred string, score double, runs array<struct<first_word: int, n_words: int, lang: string>>"
+    kind = id_type(docs, id_column)
+    rows = docs.select(F.col(id_column).cast(kind).alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
+    schema = f"id {kind}, lang_pred string, score double, runs array<struct<first_word: int, n_words: int, lang: string>>"
     return rows.mapInArrow(_labeller(model), schema).withColumnRenamed("id", id_column)
 
 

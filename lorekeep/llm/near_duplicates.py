@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lorekeep.llm import bytetext
 from lorekeep.llm.components import connected_components
-from lorekeep.llm.tables import keep
+from lorekeep.llm.tables import id_type, keep
 
 SYMBOLS = 64
 BITS = 16
@@ -48,15 +48,16 @@ def near_duplicates(
     is linked with nothing. Rows without an id stay alone: their component is null and they are
     kept. Rows repeating an id share its component. Other columns of ``docs`` play no part.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    signed = keep(rows.mapInArrow(_signer(shingle_words), _SIGNED), "signatures")
+    kind = id_type(docs, id_column)
+    rows = docs.select(F.col(id_column).cast(kind).alias("id"), F.col(text_column).cast("string").alias("text"))
+    signed = keep(rows.mapInArrow(_signer(shingle_words), f"id {kind}, {_SIGNED}"), "signatures")
     alike = signed.where("id is not null and n_shingles > 0").groupBy("digest", "check", "n_shingles")
     entries = alike.agg(F.min("id").alias("entry"), F.first("signature").alias("signature"))
     entries = keep(entries, "signature-entries")
 
     meetings = keep(_meetings(entries, _chunks(percent)), "meetings")
     names = meetings.select(F.col("entry").alias("id")).distinct()
-    met = rows.join(names, "id", "left_semi").mapInArrow(_shingler(shingle_words), "id long, shingles array<long>")
+    met = rows.join(names, "id", "left_semi").mapInArrow(_shingler(shingle_words), f"id {kind}, shingles array<long>")
     sets = keep(met.dropDuplicates(["id"]), "shingle-sets")
 
     partner = meetings.where("entry <> hub").groupBy("entry", "hub").count().groupBy("entry")
@@ -154,7 +155,7 @@ def _still_apart(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percen
         .groupBy("id").agg(F.collect_list("shingle").alias("alone"))
     )
     room = (
-        unsettled.join(alone, "id", "left").mapInArrow(_profiler, "entry long, n int, common int, profile array<int>")
+        unsettled.join(alone, "id", "left").mapInArrow(_profiler, f"entry {id_type(sets, 'id')}, n int, common int, profile array<int>")
         .where(100 * F.col("common") >= percent * F.col("n"))
     )
     ready = open_keys.join(room, "entry").withColumn("size", _size_class(F.col("n")))
@@ -176,7 +177,7 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log(F.greatest(n, F.lit(1.0)) + 1e-6) / math.log(1.02)).cast("int")
 
 
-_SIGNED = "id long, n_shingles long, digest long, check long, signature array<int>"
+_SIGNED = "n_shingles long, digest long, check long, signature array<int>"
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorekeep.llm import bytetext
-from lorekeep.llm.tables import keep
+from lorekeep.llm.tables import id_type, keep
 
 #: Share of the full length that each pass groups by.
 DEPTHS = (0.5, 0.88, 1.0)
 
 _PIECE = ["id", "version", "at"]
-_RUNS = "id long, version int, at long, gram long, whole long, own boolean, start long, count int"
+_RUNS = "version int, at long, gram long, whole long, own boolean, start long, count int"
 
 
 def without_repeated_strings(docs: DataFrame, *, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -38,7 +38,8 @@ def without_repeated_strings(docs: DataFrame, *, length: int = 200, id_column: s
     repeat an id are texts of their own. A text shorter than ``length`` stays whole.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.hash(text).alias("version"), F.lit(0).cast("long").alias("at"), text.alias("body"))
+    kind = id_type(docs, id_column)
+    texts = docs.select(F.col(id_column).cast(kind).alias("id"), F.hash(text).alias("version"), F.lit(0).cast("long").alias("at"), text.alias("body"))
     pieces, spans = texts.where(F.octet_length("body") >= length), []
     for depth in DEPTHS:
         gram = max(1, round(depth * length))
@@ -46,10 +47,10 @@ def without_repeated_strings(docs: DataFrame, *, length: int = 200, id_column: s
         spans.append(repeated)
         if gram < length:
             wanted = unsettled.groupBy(*_PIECE).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-            pieces = keep(_joined(pieces, wanted, "inner").mapInArrow(_cutter(length), "id long, version int, at long, body binary"), "pieces")
+            pieces = keep(_joined(pieces, wanted, "inner").mapInArrow(_cutter(length), f"id {kind}, version int, at long, body binary"), "pieces")
     covered = spans[0].unionByName(spans[1]).unionByName(spans[2])
     per_text = covered.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs")).withColumn("at", F.lit(0).cast("long"))
-    done = _joined(texts, per_text, "left").mapInArrow(_remover, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    done = _joined(texts, per_text, "left").mapInArrow(_remover, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.withColumnRenamed("id", id_column)
 
 
@@ -61,7 +62,7 @@ def _joined(pieces: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 
 def _sort_pass(pieces: DataFrame, gram: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Spans of bytes known to be repeated, and runs of windows that the next pass must look at."""
-    runs = pieces.mapInArrow(_runner(gram, length), _RUNS)
+    runs = pieces.mapInArrow(_runner(gram, length), f"id {id_type(pieces, 'id')}, {_RUNS}")
     groups = runs.groupBy("gram").agg(
         F.count("*").alias("runs"), F.bool_or("own").alias("alone_twice"), (F.min("whole") < F.max("whole")).alias("mixed")
     ).where("runs > 1 or alone_twice")
