@@ -202,6 +202,14 @@ def test_source_mix(docs):
     assert sorted(permuted(np.arange(1000), 1000, 3)) == list(range(1000))
 
 
+def test_blocks_find_their_slots_without_a_table_of_slots(docs):
+    """Such a table grows with the texts, and joining it would send it to every task through the driver."""
+    plan = SourceMix(docs, block_words=16).pieces._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "block#" in line]
+    index, sizes, keys = np.arange(500) % 70, np.where(np.arange(500) < 300, 70, 1000), np.arange(500)
+    assert permuted(permuted(index, sizes, keys), sizes, keys, inverse=True).tolist() == index.tolist()
+
+
 def test_languages_switch_within_a_text(spark):
     first, second = "the of and with from this that".split(), "der die und nicht mit von zu".split()
     mixed = lambda words, seed: " ".join(random.Random(seed).choices(words, k=40))
