@@ -5,14 +5,15 @@ rank 1.0 for every node, for a fixed number of rounds or until ranks settle. Not
 the node count, a node without inbound edges gets ``1 - d``, and rank reaching a node without
 outbound edges is not passed on. Repeated edges and self-loops count in shares and out-degrees.
 
-Execution: edges are reduced once to distinct ``(src, dst)`` with a weight ``count / out(src)``,
+Execution: nodes are numbered once and the numbering is saved with the graph, so that rounds move
+numbers, never names; the result gets its names back in one join. Edges are reduced once to distinct ``(src, dst)`` with a weight ``count / out(src)``,
 plus one zero-weight self row per node that carries the node's previous rank, and materialised.
 A round is then one join of the rank vector with these rows and one aggregation per target:
 every node receives (at least its self row), so the aggregation alone yields the whole new
 vector and each node's change, and the plan never refers to a round twice. The rows are stored
 partitioned and sorted by the key they are joined on, so a round moves ranks, never edges. Sources
 are split over salted join keys by their out-degree, so one hub never lands in a single task.
-Rounds run in blocks of ``save_every``; each block is written in one job, and a rerun resumes after
+Rounds run in blocks of ``save_every``, or one by one where each is wanted; each block is written in one job, and a rerun resumes after
 the last complete block. Saved ranks lie in a folder named for the graph and the damping they
 belong to, so a changed graph starts anew.
 
@@ -150,7 +151,14 @@ def _saved_rounds(spark, state_dir: str) -> list[int]:
     return sorted(rounds)
 
 
-ROUND_SCHEMA = "node string, rank double, change double, salts int"
+ROUND_SCHEMA = "node long, rank double, change double, salts int"
+
+
+def _stored_round(spark, block: str, i: int) -> DataFrame:
+    """Round ``i`` as stored in the folder of its block, which is empty for a graph without nodes."""
+    if storage.exists(spark, f"{block}/iteration={i}"):
+        return spark.read.schema(ROUND_SCHEMA).parquet(f"{block}/iteration={i}")
+    return spark.createDataFrame([], ROUND_SCHEMA)
 
 
 def _round(spark, state_dir: str, i: int) -> DataFrame:
@@ -165,20 +173,44 @@ def _round(spark, state_dir: str, i: int) -> DataFrame:
 
 
 class RankRun(NamedTuple):
-    """Where the rank vectors of a run are stored, and its last round."""
+    """Where the rank vectors of a run are stored, its last round, and the numbers of its nodes."""
 
     folder: str
     last: int
+    numbers: DataFrame
 
+    def named(self, ranks: DataFrame) -> DataFrame:
+        """``ranks`` with the names of its nodes for their numbers."""
+        return ranks.join(self.numbers, "node").withColumn("node", F.col("name")).drop("name")
 
-def _fingerprint(weighted: DataFrame) -> str:
-    """A name for the graph, from its weighted edges in any order."""
-    row = weighted.select(F.xxhash64("src", "dst", "w", "self").alias("h")).agg(
+
+def _fingerprint(edges: DataFrame) -> str:
+    """A name for the graph, from its edges in any order, repeats included."""
+    row = edges.select(F.xxhash64("src", "dst").alias("h")).agg(
         F.count("h").alias("rows"), F.bit_xor("h").alias("either"), F.sum(F.col("h").cast("decimal(38,0)")).alias("total")
     ).first()
     return f"{row['rows']}-{(row['either'] or 0) & (2**64 - 1):x}-{int(row['total'] or 0) % 2**64:x}"
 
 
+def _node_numbers(nodes: DataFrame, graph_dir: str) -> DataFrame:
+    """``name, node``: the number of every node, saved in ``graph_dir`` by the first run that needs it."""
+    spark = nodes.sparkSession
+    saved = storage.complete_attempts(spark, graph_dir, "numbers")
+    if not saved:
+        path = f"{graph_dir}/numbers=0/attempt={uuid.uuid4().hex[:12]}"
+        nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node")).write.mode("error").parquet(path)
+        saved = {0: path}
+    return spark.read.schema("name string, node long").parquet(saved[0])
+
+
+def _numbered(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``edges`` between node numbers instead of names."""
+    for end in ("src", "dst"):
+        names = numbers.select(F.col("name").alias(end), F.col("node").alias(f"{end}_number"))
+        edges = edges.join(names, end).drop(end)
+    return edges.select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst"))
+
+
 def pagerank_rounds(
     edges: DataFrame,
     state_dir: str,
@@ -191,56 +223,58 @@ def pagerank_rounds(
 ) -> RankRun:
     """Run PageRank in blocks of ``save_every`` rounds; return the folder and the last round.
 
-    Each block is one job writing ``block=<last>/attempt=<run>/iteration=<i>``: the block's last
-    round, or every round of it when ``keep_every_round`` or ``tolerance`` is set (earlier
-    rounds are then reused inside the job, not recomputed). With ``tolerance`` the run ends at
+    Each block is one job writing ``block=<last>/attempt=<run>/iteration=<i>``, the block's last
+    round. When ``keep_every_round`` or ``tolerance`` is set, every round is a block of its own:
+    a job that wrote several would compute the earlier ones again for each. With ``tolerance`` the run ends at
     the first round whose largest change is at most ``tolerance``.
 
     A rerun on the same ``state_dir`` goes on from the latest stored round that it can use: one of
     the same edges, nodes and damping, and not beyond ``iterations``. Nothing written is replaced.
     """
     spark = edges.sparkSession
-    weighted = stored_by_key(weighted_edges(edges, nodes), "src", "salt")
     every_round = keep_every_round or tolerance is not None
-    folder = f"{state_dir}/graph={_fingerprint(weighted)}/damping={damping!r}/{'every-round' if every_round else 'last-rounds'}"
+    every_node = graph_nodes(edges)
+    graph = _fingerprint(edges)
+    if nodes is not None:
+        graph += f"-{_fingerprint(nodes.select(F.col('node').alias('src'), F.lit(None).alias('dst')))}"
+        every_node = every_node.unionByName(nodes.select("node")).distinct()
+    graph_dir = f"{state_dir}/graph={graph}"
+    numbers = _node_numbers(every_node, graph_dir)
+    weighted = stored_by_key(weighted_edges(_numbered(edges, numbers), numbers), "src", "salt")
+    folder = f"{graph_dir}/damping={damping!r}/{'every-round' if every_round else 'last-rounds'}"
     run = uuid.uuid4().hex[:12]
     usable = {last: path for last, path in _complete_blocks(spark, folder).items() if last <= iterations}
     if tolerance is not None:
         for last in sorted(usable):
             settled = _settled_round(spark, usable[last], last, tolerance)
             if settled is not None:
-                return RankRun(folder, settled)
+                return RankRun(folder, settled, numbers)
     start = max(usable, default=0)
     if start:
         ranks = _round(spark, folder, start).select("node", "rank", "salts")
     else:
         ranks = weighted.where("self").select(F.col("src").alias("node"), F.lit(1.0).alias("rank"), F.col("dst_salts").alias("salts"))
     while start < iterations:
-        last = min(start + save_every, iterations)
-        kept = []
-        for i in range(start + 1, last + 1):
+        last = min(start + (1 if every_round else save_every), iterations)
+        for _ in range(start, last):
             ranks = rank_step(weighted, ranks, damping)
-            if every_round or i == last:
-                kept.append(ranks.select("node", "rank", "change", "salts", F.lit(i).alias("iteration")))
-        block = kept[0]
-        for more in kept[1:]:
-            block = block.unionByName(more)
+        block = ranks.select("node", "rank", "change", "salts", F.lit(last).alias("iteration"))
         watch = None
         if tolerance is not None:
-            # The largest change of each round is gathered while the block is written.
+            # The largest change of the round is gathered while it is written.
             watch = Observation(f"changes_{last}")
-            block = block.observe(
-                watch, *[F.max(F.when(F.col("iteration") == i, F.col("change"))).alias(str(i)) for i in range(start + 1, last + 1)]
-            )
-        block.write.mode("error").partitionBy("iteration").parquet(f"{folder}/block={last}/attempt={run}")
+            block = block.observe(watch, F.max("change").alias("largest"))
+        path = f"{folder}/block={last}/attempt={run}"
+        # A block is read back from its files, so what its rounds moved can go at once.
+        with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            block.write.mode("error").partitionBy("iteration").parquet(path)
         if watch is not None:
-            largest = watch.get
-            for i in range(start + 1, last + 1):
-                if largest[str(i)] is None or largest[str(i)] <= tolerance:
-                    return RankRun(folder, i)
-        ranks = _round(spark, folder, last).select("node", "rank", "salts")
+            largest = watch.get["largest"]
+            if largest is None or largest <= tolerance:
+                return RankRun(folder, last, numbers)
+        ranks = _stored_round(spark, path, last).select("node", "rank", "salts")
         start = last
-    return RankRun(folder, iterations)
+    return RankRun(folder, iterations, numbers)
 
 
 def _settled_round(spark: SparkSession, block: str, last: int, tolerance: float) -> int | None:
@@ -261,7 +295,7 @@ def pagerank(
 ) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds."""
     run = pagerank_rounds(edges, state_dir, nodes, iterations, damping, save_every)
-    return _round(edges.sparkSession, run.folder, run.last).select("node", "rank")
+    return run.named(_round(edges.sparkSession, run.folder, run.last).select("node", "rank"))
 
 
 def pagerank_trace(
@@ -279,7 +313,7 @@ def pagerank_trace(
     if not paths:
         return spark.createDataFrame([], "iteration int, node string, rank double")
     rounds = spark.read.option("basePath", run.folder).parquet(*paths.values())
-    return rounds.select(F.col("iteration").cast("int"), "node", "rank")
+    return run.named(rounds.select(F.col("iteration").cast("int"), "node", "rank"))
 
 
 def pagerank_converged(
@@ -291,9 +325,8 @@ def pagerank_converged(
 ) -> DataFrame:
     """``node, rank, rounds``: rounds run until the largest change is at most ``tolerance``."""
     run = pagerank_rounds(edges, state_dir, None, max_iterations, damping, tolerance=tolerance)
-    return _round(edges.sparkSession, run.folder, run.last).select(
-        "node", "rank", F.lit(run.last).cast("int").alias("rounds")
-    )
+    ranks = _round(edges.sparkSession, run.folder, run.last).select("node", "rank")
+    return run.named(ranks).withColumn("rounds", F.lit(run.last).cast("int"))
 
 
 REACHED = "node string, depth int, salts int"

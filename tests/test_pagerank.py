@@ -109,6 +109,14 @@ def test_rounds_do_not_move_edges(spark, monkeypatch):
     assert "Exchange" not in edge_side and "Sort [" not in edge_side
 
 
+def test_rounds_move_numbers_and_are_computed_once(spark, scratch):
+    run = g.pagerank_rounds(graph(spark, FIVE), scratch, iterations=3, keep_every_round=True)
+    assert g._round(spark, run.folder, 3).schema["node"].dataType.typeName() == "long"
+    # Rounds that share a job would each compute those before them again.
+    assert sorted(g._complete_blocks(spark, run.folder)) == g._saved_rounds(spark, run.folder) == [1, 2, 3]
+    assert ranks_of(run.named(g._round(spark, run.folder, 3))) == pytest.approx(brute_force(FIVE, 3)[-1])
+
+
 def test_depth_of_a_long_chain_a_cycle_and_unreached_pages(spark, scratch):
     chain = [(f"p{k}", f"p{k + 1}") for k in range(200)]
     edges = chain + [("p0", "p0"), ("p0", "p1"), ("p3", "p1"), ("p50", "side"), ("x", "y"), ("y", "x"), ("x", "p9")]
