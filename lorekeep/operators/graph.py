@@ -181,7 +181,7 @@ class RankRun(NamedTuple):
 
     def named(self, ranks: DataFrame) -> DataFrame:
         """``ranks`` with the names of its nodes for their numbers."""
-        return ranks.join(self.numbers, "node").withColumn("node", F.col("name")).drop("name")
+        return ranks.join(self.numbers, "node").withColumn("node", F.col("name")).select(*ranks.columns)
 
 
 def _fingerprint(edges: DataFrame) -> str:
