@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lorekeep.llm import near_duplicates as near
 from lorekeep.llm.decontamination import benchmark_hits, without_contaminated
 from lorekeep.llm.fuzzy_passages import fuzzy_passages
 from lorekeep.llm.languages import fit, identify_languages, learn_languages, marginals
@@ -69,6 +70,26 @@ def test_many_near_copies_are_linked_like_pair_by_pair(spark):
     assert got == plain.near_groups(rows, 3, 85)
 
 
+def test_copies_far_from_their_original_are_not_compared_with_the_whole_group(spark, monkeypatch):
+    """Invented copies of one text, a third of them changed so much that only other copies are near enough."""
+    base, rows = [f"w{n}" for n in range(150)], []
+    for k in range(300):
+        chosen, words = random.Random(k), list(base)
+        for at in chosen.sample(range(0, 150, 5), 9 if k % 3 == 0 else 4 if k else 0):
+            words[at] = f"new{k}"
+        rows.append((k, " ".join(words)))
+    compared, verified = [], near._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near, "_verified", counting)
+    got = collected(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, percent=75), "doc_id", "n_shingles", "component_id")
+    assert got == plain.near_groups(rows, 3, 75)
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
     base, other, third = sentence(11, 100), sentence(12, 100), sentence(13, 100)
     rows = [(1, base), (2, base + " end"), (2, other), (2, other), (None, third), (None, third), (None, base), (3, None), (4, None)]
