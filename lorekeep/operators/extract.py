@@ -210,6 +210,9 @@ def list_links(root: Node, list_url: str) -> list[tuple[str, str]]:
 # ---------------------------------------------------------------------------------------------
 # Spark side: one mapInArrow pass per extraction.
 
+#: Pages turned into Python strings at once; an Arrow batch can hold many times as many.
+PAGES_AT_ONCE = 128
+
 
 def map_pages(
     pages: DataFrame,
@@ -229,7 +232,7 @@ def map_pages(
     columns = list(dict.fromkeys([*keys, *inputs]))
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, PAGES_AT_ONCE) for b in batches for at in range(0, b.num_rows, PAGES_AT_ONCE)):
             data = {name: batch.column(name).to_pylist() for name in inputs}
             taken: list[int] = []
             values: list[list] = [[] for _ in fields]

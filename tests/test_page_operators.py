@@ -1,3 +1,8 @@
+import tracemalloc
+
+import pyarrow as pa
+from pyspark.sql.types import IntegerType, StructField
+
 from lorekeep.operators import extract as x
 from tests.pages import BESTIARY_LIST, CATALOG_LIST, ITEM_PAGE, OWNER_PAGE, SOFT_ERROR_PAGE, WIKI_LIST
 
@@ -36,3 +41,16 @@ def test_labelled_fields(spark):
     row = x.labelled_fields(pages(spark, ITEM_PAGE)).first()
     assert list(row["levels"]) == ["wizard 5", "bard 4"]
     assert row["spell_resistance"] == "no" and row["description"] == "Wards a"
+
+
+def test_pages_of_a_large_batch_are_read_in_parts(spark, monkeypatch):
+    df = pages(spark, ITEM_PAGE)
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, run, schema: run)
+    run = x.map_pages(df, ["url"], [StructField("size", IntegerType())], lambda page: [(len(page["html"]),)])
+    batch = pa.record_batch({"url": [f"u{k}" for k in range(2000)], "html": ["x" * 10_000] * 2000})
+    tracemalloc.start()
+    rows = [row for part in run([batch]) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == [{"url": f"u{k}", "size": 10_000} for k in range(2000)]
+    assert peak < batch.nbytes / 4
