@@ -72,9 +72,11 @@ def link_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def weighted_edges(edges: DataFrame, extra_nodes: DataFrame | None = None) -> DataFrame:
+def weighted_edges(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Rows a round joins with the rank vector: ``src, dst, w, salt, dst_salts, self``.
 
+    ``nodes`` lists every node once, those without edges too; without it they are gathered from the edges.
+
     One row per distinct edge with ``w = multiplicity / out-degree`` and a salt (one for each
     ``TARGETS_PER_KEY`` targets), and one self row per node (``w = 0``, ``self`` true) carrying the node's own rank
     to its aggregation. ``dst_salts`` is the number of salts the target uses when it sends.
@@ -90,10 +92,8 @@ def weighted_edges(edges: DataFrame, extra_nodes: DataFrame | None = None) -> Da
     linked = linked.join(target_salts, "dst", "left").select(
         "src", "dst", "w", "salt", F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"), F.lit(False).alias("self")
     )
-    nodes = graph_nodes(edges)
-    if extra_nodes is not None:
-        nodes = nodes.unionByName(extra_nodes.select("node")).distinct()
-    own = nodes.join(salts, "node", "left").select(
+    nodes = graph_nodes(edges) if nodes is None else nodes
+    own = nodes.select("node").join(salts, "node", "left").select(
         F.col("node").alias("src"),
         F.col("node").alias("dst"),
         F.lit(0.0).alias("w"),
@@ -340,7 +340,8 @@ def crawl_depth(edges: DataFrame, start: str, state_dir: str) -> DataFrame:
     a job takes several levels at once, so long thin chains need few jobs. There is no depth limit.
     """
     spark = edges.sparkSession
-    weighted = stored_by_key(weighted_edges(edges, spark.createDataFrame([(start,)], "node string")), "src", "salt")
+    every_node = graph_nodes(edges).unionByName(spark.createDataFrame([(start,)], "node string")).distinct()
+    weighted = stored_by_key(weighted_edges(edges, every_node), "src", "salt")
     links = weighted.where("NOT self").select("src", "salt", "dst", "dst_salts")
     nodes = weighted.where("self").select(F.col("src").alias("node"), F.col("dst_salts").alias("salts"))
     steps, depth, levels = [f"{state_dir}/step=0"], 0, LEVELS_AT_ONCE

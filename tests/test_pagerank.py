@@ -109,6 +109,13 @@ def test_rounds_do_not_move_edges(spark, monkeypatch):
     assert "Exchange" not in edge_side and "Sort [" not in edge_side
 
 
+def test_known_nodes_are_not_gathered_from_the_edges_again(spark):
+    nodes = spark.createDataFrame([(n,) for n in "ABCDEZ"], "node string")
+    weighted = g.weighted_edges(graph(spark, FIVE), nodes)
+    assert "Generate" not in weighted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(row.src for row in weighted.where("self").collect()) == list("ABCDEZ")
+
+
 def test_rounds_move_numbers_and_are_computed_once(spark, scratch):
     run = g.pagerank_rounds(graph(spark, FIVE), scratch, iterations=3, keep_every_round=True)
     assert g._round(spark, run.folder, 3).schema["node"].dataType.typeName() == "long"
