@@ -206,6 +206,18 @@ def test_passages_of_common_phrases_are_found(spark, holders):
     assert {(row.doc_id, row.first_word, row.n_words, row.other_doc_id) for row in found} == {(one, 40, 60, other) for one, other in (holders, holders[::-1])}
 
 
+def test_all_texts_that_share_a_passage_are_linked(spark):
+    """Invented texts: five share a passage, some of them another one too, and one has two copies."""
+    words = lambda name, size: [f"{name}{n}" for n in range(size)]
+    passage, left, right = words("p", 60), words("l", 60), words("r", 60)
+    texts = {1: passage + left, 9: passage + right, 4: left + words("x", 9) + passage, 5: right + words("y", 9) + passage, 2: passage + words("z", 30)}
+    rows = [(doc, " ".join(text)) for doc, text in texts.items()] + [(7, " ".join(texts[2])), (8, " ".join(texts[2]))]
+    found = fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    links = {(row.doc_id, row.other_doc_id) for row in found}
+    assert links == {(a, b) for a in texts for b in texts if a != b} | {(2, 7), (7, 2), (2, 8), (8, 2)}
+    assert {(row.first_word, row.n_words) for row in found if row.doc_id == 7} == {(0, 90)}
+
+
 def test_source_mix(docs):
     mix = SourceMix(docs, block_words=16)
     rows = mix.taken().collect()
