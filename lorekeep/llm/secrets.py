@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lorekeep.llm.tables import keep
 from lorekeep.llm.wordcols import back_to_documents, identified
 
 #: Kind, pattern, the group that holds the value, least length of that group.
@@ -38,10 +39,12 @@ def secret_spans(
     points. ``live`` says that at most ``max_owners`` distinct owners have the value, in at most
     ``max_repositories`` distinct repositories; secrets of the kinds in ``IF_LIVE`` are listed only
     then. A document without owner counts as one unnamed owner, and likewise without repository.
+
+    The matches are stored once, with hashes for their values, as they are both counted and listed.
     """
     rows = identified(docs, id_column, text_column, F.col(owner_column).cast("string").alias("owner"), F.col(repository_column).cast("string").alias("repository"))
     anything = "|".join(pattern for _, pattern, *_ in [*ALWAYS, *IF_LIVE])
-    found = _matches(rows.where(F.col("text").rlike(anything)))
+    found = keep(_matches(rows.where(F.col("text").rlike(anything))), "secret-matches")
     by_owner = found.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = found.drop("owner", "repository").distinct().join(spread, "value").withColumn(

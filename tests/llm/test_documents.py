@@ -15,7 +15,7 @@ from lorekeep.llm.near_duplicates import near_duplicates, without_near_duplicate
 from lorekeep.llm.perspectives import perspectives
 from lorekeep.llm.quality_rules import Condition, judged, learn_from_labels
 from lorekeep.llm.repeated_strings import without_repeated_strings
-from lorekeep.llm.secrets import secret_report, without_secrets
+from lorekeep.llm.secrets import secret_report, secret_spans, without_secrets
 from lorekeep.llm.source_mix import SourceMix, permuted, shard_counts, source_targets
 from tests.llm import plain
 
@@ -159,6 +159,19 @@ def test_widely_copied_credentials_are_examples(spark):
     assert {r.doc_id for r in report.collect() if r.n_live} == {20}
 
 
+def test_secrets_of_repeated_and_nameless_rows(spark):
+    """The credentials are made up for the test. Texts are searched once, also where the matches are both counted and listed."""
+    text = "a Token: madeup-1234 and SECRET=short"
+    rows = [(1, text, "one"), (1, text, "one"), (1, "nothing", "one"), (None, text, None), (None, None, "one"), (2, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = secret_report(docs).select("doc_id", "n_assign", "spans", "n_live").collect()
+    none, listed = (0, "", 0), "assign:2:20"
+    want = [(1, 1, listed, 0)] * 2 + [(1, *none), (None, 1, listed, 0), (None, *none), (2, *none)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    plan = secret_spans(docs)._jdf.queryExecution().executedPlan().toString().lower()
+    assert "rlike" not in plan and "regexp_extract_all" not in plan
+
+
 def test_quality_statistics_and_learned_rules(spark, docs, texts):
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     rule = (Condition("symbols_per_word", True, 0.5),)
