op9_secret_scan: rule out texts without secrets by plain text before patterns

Symptom: one search of all texts still cost 229 CPU seconds per GB of documents.
Evidence: 114 s of 0.51 GB's task time lay in the stage that tries one pattern of seven alternatives at every place of every text.
Fix: each kind of credential is looked for on its own, and those that always hold a fixed piece of text, such as "://", only in texts that hold it; names such as "password" are tried only where a first letter fits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 551 -> 230 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.21 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4075 -> 1267 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 12.12 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 0.6 GB of input CPU 284 -> 142 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,15 +7,18 @@ repositories of one, is an example from some manual; one that a single owner has
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorekeep.llm.tables import keep
 from lorekeep.llm.wordcols import back_to_documents, identified
 
-#: Kind, pattern, the group that holds the value, least length of that group.
+#: Kind, pattern, the group that holds the value, least length of that group. The first letters of
+#: the names are looked at before the names, which rules out most places of a text at little cost.
 ALWAYS = [
-    ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", r"""(?=[AaPpSsTt])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
@@ -27,6 +30,8 @@ IF_LIVE = [
     ("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 0, 60),
 ]
 KINDS = [kind for kind, *_ in [*ALWAYS, *IF_LIVE]]
+#: Plain text that every match of a kind holds; texts without it need no search by pattern.
+HOLDS = {"access": "AKIA", "login": "://", "signed": "eyJ", "private": "PRIVATE KEY-----"}
 
 
 def secret_spans(
@@ -43,8 +48,8 @@ def secret_spans(
     The matches are stored once, with hashes for their values, as they are both counted and listed.
     """
     rows = identified(docs, id_column, text_column, F.col(owner_column).cast("string").alias("owner"), F.col(repository_column).cast("string").alias("repository"))
-    anything = "|".join(pattern for _, pattern, *_ in [*ALWAYS, *IF_LIVE])
-    found = keep(_matches(rows.where(F.col("text").rlike(anything))), "secret-matches")
+    anything = reduce(Column.__or__, [_has(kind, pattern) for kind, pattern, *_ in [*ALWAYS, *IF_LIVE]])
+    found = keep(_matches(rows.where(anything)), "secret-matches")
     by_owner = found.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = found.drop("owner", "repository").distinct().join(spread, "value").withColumn(
@@ -53,6 +58,12 @@ def secret_spans(
     return judged.where(F.col("live") | F.col("kind").isin(*[kind for kind, *_ in ALWAYS])).drop("value")
 
 
+def _has(kind: str, pattern: str) -> Column:
+    """Whether the text holds a match of ``pattern``."""
+    matches = F.col("text").rlike(pattern)
+    return F.col("text").contains(HOLDS[kind]) & matches if kind in HOLDS else matches
+
+
 def _matches(rows: DataFrame) -> DataFrame:
     """All matches of all kinds; positions follow from the lengths of matches and what lies between."""
     def of_kind(rank: int, pattern: str, group: int) -> Column:

@@ -172,6 +172,21 @@ def test_secrets_of_repeated_and_nameless_rows(spark):
     assert "rlike" not in plan and "regexp_extract_all" not in plan
 
 
+def test_each_kind_of_secret_is_found_alone(spark):
+    """Every text holds one credential, made up for the test, or only a part of one."""
+    texts = {
+        "assign": ["PassWord=madeup1", "my aPi_Key : 'madeup2'", "TOKEN=madeup3", "passwd:madeup4", "sEcret = madeup5", "apikey=madeup6"],
+        "access": ["AKIA" + "M4D3UP" * 3], "hex": ["id " + "0f" * 12], "bearer": ["BEARER madeup-madeup-madeup-7"],
+        "login": ["db+x://me:madeup8@host"], "signed": ["eyJmadeup123.madeup1234.madeup1234"],
+        "private": ["-----BEGIN MADE UP PRIVATE KEY-----" + "madeup" * 5],
+        None: ["password", "AKIA", "0f0f", "bearer of news", "https://host/", "eyJ", "PRIVATE KEY-----"],
+    }
+    rows = [(kind, text) for kind, held in texts.items() for text in held]
+    docs = spark.createDataFrame([(k, text, "one") for k, (_, text) in enumerate(rows)], "doc_id long, text string, source string")
+    got = secret_spans(docs).select("id", "kind").collect()
+    assert sorted(map(tuple, got)) == [(k, kind) for k, (kind, _) in enumerate(rows) if kind]
+
+
 def test_quality_statistics_and_learned_rules(spark, docs, texts):
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     rule = (Condition("symbols_per_word", True, 0.5),)
