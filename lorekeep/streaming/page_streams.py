stream_index_from_pages: keep the latest record of a url by a built-in aggregation

Symptom: keeping the spell index current cost 2735 CPU seconds per GB of pages, 2564 of them in Python.
Evidence: picking the latest fetch of each url took 46 s of task time for 21,747 urls, reading all pages only 11 s: every url went through data frames of its own in a Python function.
Fix: a streaming max_by per url keeps the latest record in the checkpointed state, and batches are stored and merged as those of the link counts are. A checkpoint written by the former version can't be continued; start with a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1313 -> 374 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 34 -> 101 MB; at 6 GB of input CPU 6207 -> 1287 s, shuffle 0.72 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 71 -> 101 MB; with hot keys, at 1 GB of input CPU 1202 -> 397 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 34 -> 101 MB.

@@ -14,11 +14,10 @@ take explicit folders for the source, sink and checkpoint, so a caller can stop
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -61,6 +60,37 @@ def _run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _run_changes(
+    changes: DataFrame, table: str, checkpoint: str, current: Callable[[SparkSession, str], DataFrame], merge_every: int
+) -> None:
+    """Write the rows whose state each micro-batch changed to a new folder of ``table``.
+
+    The folder is ``table/batch=<id>/attempt=<uuid>``; a replayed batch writes another attempt and
+    readers take one complete attempt per batch, so the table is exact after any restart. After every
+    ``merge_every`` batches the ``current`` rows of the table are merged into one folder,
+    ``table/merged=<id>/...``.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        attempt = f"attempt={uuid.uuid4().hex[:12]}"
+        changed.write.mode("error").parquet(f"{table}/batch={batch_id}/{attempt}")
+        if (batch_id + 1) % merge_every == 0:
+            current(changes.sparkSession, table).write.mode("error").parquet(f"{table}/merged={batch_id}/{attempt}")
+
+    _run_to_end(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def change_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders that hold the current rows: the last merged one and the batches after it.
+
+    A batch replayed after it was merged is not read again.
+    """
+    merged = storage.complete_attempts(spark, table, "merged")
+    last = max(merged, default=-1)
+    batches = storage.complete_attempts(spark, table, "batch")
+    return {**({last: merged[last]} if merged else {}), **{b: path for b, path in batches.items() if b > last}}
+
+
 def good_fetch_stream(pages: DataFrame, prefix: str | None = None, lateness: str | None = None) -> DataFrame:
     """Status-200 fetches (of urls with ``prefix``), each ``(url, fetched_at)`` once.
 
@@ -162,34 +192,12 @@ def run_link_in_degree(
     """Keep per ``(href, url)`` link counts in streaming state; write each batch's changes.
 
     Links are de-duplicated on ``(url, pos, found_at)`` in state, then counted per target and
-    linking page in update mode. Each micro-batch's changed counts go to a new folder
-    ``table/batch=<id>/attempt=<uuid>``; a replayed batch writes another attempt and readers
-    take one complete attempt per batch, so the table is exact after any restart. After every
-    ``merge_every`` batches the changes so far are merged into one folder, ``table/merged=<id>/...``.
+    linking page in update mode.
     """
     links = _read_stream(spark, source, SITE_LINK, files_per_batch)
     links = links.where(F.col("href").isNotNull() & (F.col("href") != "")).dropDuplicates(["url", "pos", "found_at"])
     counts = links.groupBy("href", "url").agg(F.count(F.lit(1)).alias("n"))
-
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        attempt = f"attempt={uuid.uuid4().hex[:12]}"
-        changed.write.mode("error").parquet(f"{table}/batch={batch_id}/{attempt}")
-        if (batch_id + 1) % merge_every == 0:
-            latest_counts(spark, table).write.mode("error").parquet(f"{table}/merged={batch_id}/{attempt}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
-    _run_to_end(writer, checkpoint)
-
-
-def change_folders(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folders that hold the current counts: the last merged one and the batches after it.
-
-    A batch replayed after it was merged is not read again.
-    """
-    merged = storage.complete_attempts(spark, table, "merged")
-    last = max(merged, default=-1)
-    batches = storage.complete_attempts(spark, table, "batch")
-    return {**({last: merged[last]} if merged else {}), **{b: path for b, path in batches.items() if b > last}}
+    _run_changes(counts, table, checkpoint, latest_counts, merge_every)
 
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -227,50 +235,39 @@ LATEST_RECORD = StructType(
         StructField("spells", STRINGS),
     ]
 )
-LATEST_STATE = StructType([StructField("fetched_at", TimestampType())])
-
-
-def _keep_latest(key, batches, state):
-    """Per url: emit a record only when it comes from a fetch newer than any seen before."""
-    known = pd.Timestamp(state.get[0]) if state.exists else None
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["fetched_at"].idxmax()]
-        if newest is None or row["fetched_at"] > newest["fetched_at"]:
-            newest = row
-    if newest is None or (known is not None and newest["fetched_at"] <= known):
-        return
-    state.update((newest["fetched_at"].to_pydatetime(),))
-    yield pd.DataFrame({name: [newest[name]] for name in LATEST_RECORD.names})
 
 
 def run_latest_records(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None, merge_every: int = 50
 ) -> None:
-    """Append a url's record whenever a newer good fetch of it arrives.
+    """Keep each url's latest record in streaming state; write those that a batch touched.
 
-    Pages are parsed before the shuffle (a stateless Arrow pass), so only compact records move
-    to the per-url state, which holds the time of the newest fetch seen. A record is ``live``
-    unless its page is a soft not-found page.
+    Pages are parsed before the shuffle (a stateless Arrow pass), and only the newest record of a
+    url in each task moves to the per-url state. A record is ``live`` unless its page is a soft
+    not-found page.
     """
     fetches = _read_stream(spark, source, PAGE_FETCH, files_per_batch).where(F.col("status") == 200)
-    records = extract_owner_records(fetches, ["url", "fetched_at"]).select(
-        "url", "fetched_at", (~F.col("soft_error")).alias("live"), "name", "spells"
-    )
-    latest = records.groupBy("url").applyInPandasWithState(
-        _keep_latest, LATEST_RECORD, LATEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run_to_end(latest.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    records = extract_owner_records(fetches, ["url", "fetched_at"]).withColumn("live", ~F.col("soft_error"))
+    _run_changes(_newest(records), sink, checkpoint, latest_records, merge_every)
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    """The record with the latest ``fetched_at`` of each url."""
+    newest = records.groupBy("url").agg(F.max_by(F.struct("fetched_at", "live", "name", "spells"), "fetched_at").alias("r"))
+    return newest.select("url", "r.*")
+
+
+def latest_records(spark: SparkSession, sink: str) -> DataFrame:
+    """``url, fetched_at, live, name, spells``: the latest record of each url."""
+    folders = change_folders(spark, sink).values()
+    if not folders:
+        return spark.createDataFrame([], LATEST_RECORD)
+    return _newest(spark.read.schema(LATEST_RECORD).parquet(*folders))
 
 
 def index_from_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The spell index of each url's latest record, soft errors left out."""
-    records = spark.read.schema(LATEST_RECORD).parquet(sink)
-    latest = records.groupBy("url").agg(F.max_by(F.struct("live", "name", "spells"), "fetched_at").alias("r"))
-    live = latest.where(F.col("r.live")).select(F.col("r.name").alias("name"), F.col("r.spells").alias("spells"))
-    return spell_index(live)
+    return spell_index(latest_records(spark, sink).where("live").select("name", "spells"))
 
 
 def stream_index_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 from lorekeep.operators.crawl import good_fetches, latest_good_fetches
 from lorekeep.operators.extract import CATALOG_SITE, extract_catalog_records, extract_owner_records
 from lorekeep.operators.index import spell_index
+from lorekeep.sources.schemas import PAGE_FETCH
 from lorekeep.sources.tables import read_table
 from lorekeep.streaming import page_streams as ps
 from tests.compare import duck, rows_of
+from tests.pages import SOFT_ERROR_PAGE, at
 
 
 def split_source(spark, data_dir, name, folder, parts=3):
@@ -65,11 +67,13 @@ def test_link_in_degree_survives_restart(spark, sf001, scratch, merge_every):
     assert rows_of(got.collect()) == rows_of(want)
 
 
-def test_index_stream_matches_latest_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("merge_every", [50, 2])
+def test_index_stream_matches_latest_batch(spark, sf001, scratch, merge_every):
     paths = split_source(spark, sf001, "creature_pages", f"{scratch}/pieces")
     source, sink, ckpt = f"{scratch}/src", f"{scratch}/latest", f"{scratch}/ckpt"
     for _ in feed(spark, paths, source):
-        ps.run_latest_records(spark, source, sink, ckpt)
+        ps.run_latest_records(spark, source, sink, ckpt, merge_every=merge_every)
+    assert len(ps.change_folders(spark, sink)) == (3 if merge_every == 50 else 2)
     got = ps.index_from_latest(spark, sink)
     latest = latest_good_fetches(read_table(spark, sf001, "creature_pages"))
     live = extract_owner_records(latest, ["url"]).where(~F.col("soft_error"))
@@ -77,6 +81,23 @@ def test_index_stream_matches_latest_batch(spark, sf001, scratch):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_index_counts_only_the_latest_good_fetch(spark, scratch):
+    """Invented pages: late, repeated, failed and not-found fetches, a page without spells and an empty one."""
+    page = lambda name, *spells: f"<h1>{name}</h1>" + "".join(f'<a class="spell">{s}</a>' for s in spells)
+    pieces = [
+        [("a", at(5), 200, page("Newt", "ward")), ("a", at(5), 200, page("Newt", "ward")), ("b", at(1), 200, page("Bat", "ward")), ("c", at(1), 200, page("Cat"))],
+        [("a", at(2), 200, page("Old Newt", "ember")), ("a", at(9), 503, page("Error", "ember")), ("b", at(3), 200, SOFT_ERROR_PAGE), ("d", at(1), 200, "")],
+        [("c", at(2), 200, page("Cat", "ward", "ward"))],
+    ]
+    for rows in pieces:
+        spark.createDataFrame(rows, PAGE_FETCH).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        ps.run_latest_records(spark, f"{scratch}/src", f"{scratch}/latest", f"{scratch}/ckpt")
+    records = ps.latest_records(spark, f"{scratch}/latest").select("url", "fetched_at", "live").collect()
+    assert sorted((r.url, r.fetched_at.day, r.live) for r in records) == [("a", 5, True), ("b", 3, False), ("c", 2, True), ("d", 1, True)]
+    got = ps.index_from_latest(spark, f"{scratch}/latest").collect()
+    assert {r.spell: r.creatures for r in got} == {"ward": ["Cat", "Newt"], None: []}
+
+
 def test_batch_records_are_the_latest_fetches_of_the_stream(spark, sf001, scratch):
     from lorekeep.plans.catalog_jobs import catalog_records_by_page
 
