@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,14 +202,17 @@ def run_link_in_degree(
 
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``href, url, n``: the last count of each pair of target and linking page."""
-    changes = None
-    for number, path in change_folders(spark, table).items():
-        part = spark.read.schema("href string, url string, n bigint").parquet(path).withColumn("at", F.lit(number))
-        changes = part if changes is None else changes.unionByName(part)
-    if changes is None:
-        return spark.createDataFrame([], "href string, url string, n bigint")
-    return changes.groupBy("href", "url").agg(F.max_by("n", "at").alias("n"))
+    """``href, url, n``: the last count of each pair of target and linking page.
+
+    One folder holds a pair once, so only counts from several folders need to be grouped.
+    """
+    schema = "href string, url string, n bigint"
+    parts = [spark.read.schema(schema).parquet(path).withColumn("at", F.lit(at)) for at, path in change_folders(spark, table).items()]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    if len(parts) == 1:
+        return parts[0].drop("at")
+    return reduce(DataFrame.unionByName, parts).groupBy("href", "url").agg(F.max_by("n", "at").alias("n"))
 
 
 def in_degree_from_changes(spark: SparkSession, table: str) -> DataFrame:

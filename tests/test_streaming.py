@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from lorekeep.operators.crawl import good_fetches, latest_good_fetches
 from lorekeep.operators.extract import CATALOG_SITE, extract_catalog_records, extract_owner_records
 from lorekeep.operators.index import spell_index
-from lorekeep.sources.schemas import PAGE_FETCH
+from lorekeep.sources.schemas import PAGE_FETCH, SITE_LINK
 from lorekeep.sources.tables import read_table
 from lorekeep.streaming import page_streams as ps
 from tests.compare import duck, rows_of
@@ -67,6 +67,18 @@ def test_link_in_degree_survives_restart(spark, sf001, scratch, merge_every):
     assert rows_of(got.collect()) == rows_of(want)
 
 
+def test_counts_of_one_batch_are_grouped_by_target_only(spark, scratch):
+    """Invented links: repeated ones, some without a target, and one that arrives again with others in a later batch."""
+    first = [("p", 0, "x", at(1)), ("p", 0, "x", at(1)), ("p", 1, "x", at(1)), ("q", 0, "x", at(1)), ("q", 1, None, at(1)), ("q", 2, "", at(1))]
+    source, table, ckpt = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ckpt"
+    for rows, exchanges, want in ((first, 1, {("x", 3, 2)}), ([("p", 0, "x", at(1)), ("p", 0, "x", at(2)), ("r", 0, "y", at(2))], 2, {("x", 4, 2), ("y", 1, 1)})):
+        spark.createDataFrame(rows, SITE_LINK).coalesce(1).write.mode("append").parquet(source)
+        ps.run_link_in_degree(spark, source, table, ckpt)
+        got = ps.in_degree_from_changes(spark, table)
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == exchanges
+        assert set(map(tuple, got.collect())) == want
+
+
 @pytest.mark.parametrize("merge_every", [50, 2])
 def test_index_stream_matches_latest_batch(spark, sf001, scratch, merge_every):
     paths = split_source(spark, sf001, "creature_pages", f"{scratch}/pieces")
