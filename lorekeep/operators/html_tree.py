stream_index_from_pages: don't count lines while parsing pages

Symptom: the streaming spell index still cost 879 CPU seconds per GB of pages, 716 of them in Python.
Evidence: nearly all of that is page parsing, and Python's HTML parser counts line breaks for every tag and text to know its position, which no rule reads; without it, parsing 2,292 pages took 1.58 s of CPU instead of 2.34.
Fix: the parser of this library skips that count. All jobs that read pages use it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1313 -> 374 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 34 -> 101 MB; at 6 GB of input CPU 6207 -> 1287 s, shuffle 0.72 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 71 -> 101 MB; with hot keys, at 1 GB of input CPU 1202 -> 397 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 34 -> 101 MB.

@@ -56,6 +56,10 @@ class _Builder(HTMLParser):
         end = self.rawdata.find(">", i)
         return end + 1 if end >= 0 else -1
 
+    def updatepos(self, i, j):
+        """Don't count lines: the base class does so for every piece of a page, and no rule needs them."""
+        return j
+
     def _flush(self) -> None:
         if not self.pending:
             return

@@ -1,4 +1,4 @@
-from lorekeep.operators.html_tree import parse_html, text_of, to_html
+from lorekeep.operators.html_tree import _Builder, parse_html, text_of, to_html
 from lorekeep.plans import catalog_jobs, crawl_jobs
 from lorekeep.sources.parted import PartedTable
 from lorekeep.sources.schemas import CATALOG
@@ -14,6 +14,17 @@ def test_tree_rules():
     assert to_html(parse_html("<p>x<b>y</p>")) == "<p>x<b>y</b></p>"
 
 
+def test_tree_does_not_depend_on_lines():
+    """Pages need no count of lines; an invented one with breaks inside tags, comments and declarations reads the same."""
+    page = "<!DOCTYPE{0}html>{0}<!--{0}c{0}--><p{0}id='a'{0}>b &amp; c{0}</p{0}><![if x]>d<?e{0}?>"
+    trees = [parse_html(page.format(gap)) for gap in ("\n", " ")]
+    assert to_html(trees[0]).replace("\n", " ") == to_html(trees[1])
+    assert text_of(trees[0]).split() == ["b", "&", "c", "d"]
+    builder = _Builder()
+    builder.feed("one<br>\ntwo<br>\n")
+    assert builder.getpos() == (1, 0)
+
+
 def test_build_catalog_from_pages(spark, scratch):
     data = crawl_tables(spark, f"{scratch}/data")
     rows = catalog_jobs.build_catalog_from_pages(spark, data, f"{scratch}/out").collect()
